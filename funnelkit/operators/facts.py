@@ -37,8 +37,14 @@ def fact_website_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def pageview_order() -> list:
-    """Order of hits within a session: time ascending (nulls last), then id (nulls first)."""
-    return [F.asc_nulls_last("created_at"), F.asc_nulls_first("website_pageview_id")]
+    """Order of hits within a session: time ascending (nulls last), then id
+    (nulls first), then URL (nulls last) so that hits equal in time and id
+    still have a fixed order; only identical rows remain interchangeable."""
+    return [
+        F.asc_nulls_last("created_at"),
+        F.asc_nulls_first("website_pageview_id"),
+        F.asc_nulls_last("pageview_url"),
+    ]
 
 
 def fact_pageviews(pageviews: DataFrame, num_partitions: int | None = None) -> DataFrame:

@@ -101,12 +101,19 @@ def session_attributes(first_rows: DataFrame) -> DataFrame:
 
 
 def entry_order_key() -> Column:
-    """Order of hits within a session (time nulls last, then id nulls first)."""
+    """Order of hits within a session, as in the pageview fact.
+
+    Time ascending with nulls last, then id ascending with nulls first, then
+    URL ascending with nulls last so that two hits equal in time and id still
+    have a fixed order.
+    """
     return F.struct(
         F.col("created_at").isNull().alias("t_null"),
         F.col("created_at").alias("t"),
         F.col("website_pageview_id").isNotNull().alias("id_set"),
         F.col("website_pageview_id").alias("id"),
+        F.col("pageview_url").isNull().alias("url_null"),
+        F.col("pageview_url").alias("url"),
     )
 
 

@@ -1,0 +1,27 @@
+"""Every query with reference SQL returns the same rows as that SQL.
+
+Runs on the small tables and on the odd copy, which holds nulls, repeated
+rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from funnelkit import sqlref
+from funnelkit.plans import jobs
+from tests.compare import assert_same_rows
+
+NAMES = [n for n in sqlref.available() if n != "session_rollup"] + ["session_rollup"]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    df = getattr(jobs, name)(spark, odd)
+    assert_same_rows(df, sqlref.oracle_sql(name), odd)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, sf_small, name):
+    df = getattr(jobs, name)(spark, sf_small)
+    assert_same_rows(df, sqlref.oracle_sql(name), sf_small)
