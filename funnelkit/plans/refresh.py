@@ -19,7 +19,7 @@ from funnelkit.plans.star import build_star, log_checks, read_raw_tables, star_c
 from funnelkit.runtime import join
 from funnelkit.schemas import RAW_TABLES
 from funnelkit.sources.load import load_raw_lines
-from funnelkit.sources.tables import write_table
+from funnelkit.sources.tables import write_table, write_tables
 
 HUB_TABLE = "session_rollup"
 
@@ -33,8 +33,7 @@ def store_session_rollup(spark: SparkSession, raw: dict[str, DataFrame], path: s
 
 def refresh_dashboard_tables(spark: SparkSession, hub: DataFrame, dest: str) -> DataFrame:
     """Write the eighteen report tables under ``dest``; returns their stored row counts."""
-    for name, report in DASHBOARD_REPORTS.items():
-        write_table(report(hub), join(dest, name))
+    write_tables({name: report(hub) for name, report in DASHBOARD_REPORTS.items()}, dest)
     stored = {name: spark.read.parquet(join(dest, name)) for name in DASHBOARD_REPORTS}
     return quality.row_counts(stored).withColumnRenamed("table_name", "report_name")
 

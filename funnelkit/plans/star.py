@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from funnelkit.operators import dimensions, facts, quality
 from funnelkit.runtime import join
 from funnelkit.schemas import RAW_TABLES, STAR_TABLES
-from funnelkit.sources.tables import read_raw, write_table
+from funnelkit.sources.tables import read_raw, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +53,7 @@ def star_row_counts(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def build_star(spark: SparkSession, raw: Mapping[str, DataFrame], dest: str) -> DataFrame:
     """Build and store the seven star tables under ``dest``; returns their row counts."""
-    for name, df in star_tables(spark, raw).items():
-        write_table(df, join(dest, name))
+    write_tables(star_tables(spark, raw), dest)
     return star_row_counts(spark, dest)
 
 

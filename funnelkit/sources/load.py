@@ -16,10 +16,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelkit.operators.quality import row_counts
 from funnelkit.runtime import join
 from funnelkit.schemas import RAW_TABLES
 from funnelkit.sources.csv import parse_csv_lines, read_csv_file
-from funnelkit.sources.tables import write_table
+from funnelkit.sources.tables import write_tables
 
 HEADER_LINE = 1
 
@@ -40,17 +41,11 @@ def _stage_and_replace(
     spark: SparkSession, parsed: dict[str, DataFrame], dest: str
 ) -> DataFrame:
     staging = join(dest, f"_staging-{uuid.uuid4().hex[:12]}")
-    for table, df in parsed.items():
-        write_table(df, join(staging, table))
-    counts = []
-    for table in parsed:
-        staged = spark.read.parquet(join(staging, table))
-        write_table(staged, join(dest, table))
-        counts.append((table.upper(), spark.read.parquet(join(dest, table)).count()))
+    write_tables(parsed, staging)
+    write_tables({t: spark.read.parquet(join(staging, t)) for t in parsed}, dest)
     _remove_own_folder(spark, staging)
-    return spark.createDataFrame(counts, "table_name string, row_count bigint").orderBy(
-        "table_name"
-    )
+    stored = {t: spark.read.parquet(join(dest, t)) for t in parsed}
+    return row_counts(stored)
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:

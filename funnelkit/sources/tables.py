@@ -8,9 +8,11 @@ the rest; writes replace a table in full, never append.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelkit.runtime import join
 from funnelkit.schemas import DEFAULT_STORAGE_NAMES
 
 
@@ -51,3 +53,19 @@ def write_table(df: DataFrame, path: str) -> str:
     """Create or replace a table from a DataFrame; returns the path."""
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def write_tables(tables: dict[str, DataFrame], base_dir: str, parallelism: int = 4) -> None:
+    """Write independent tables to ``base_dir/<name>``, several jobs at a time.
+
+    Each table is its own Spark job; submitting a few at once lets small
+    jobs share the executors instead of leaving most of them idle while one
+    job's last tasks finish.  Only the job submission runs in driver threads.
+    """
+
+    def write(item: tuple[str, DataFrame]) -> str:
+        name, df = item
+        return write_table(df, join(base_dir, name))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(write, tables.items()))
