@@ -41,8 +41,10 @@ def round_ratio(num: str | Column, den: str | Column, scale: int = 1) -> Column:
     safe_d = F.when(valid, d).otherwise(F.lit(1).cast(_WIDE))
     scaled = F.abs(n) * F.lit(200 * scale).cast(_WIDE) + safe_d
     # `div` is SQL's exact integral division; both operands are non-negative.
-    hundredths = F.call_function("div", scaled, safe_d * 2)
-    value = F.signum(n) * hundredths.cast("double") / 100.0
+    hundredths = F.call_function("div", scaled, safe_d * 2).cast(_WIDE)
+    signed = F.when(n < 0, -hundredths).otherwise(hundredths)
+    # Exact decimal with two places, converted to the nearest double once.
+    value = (signed / F.lit(100).cast("decimal(3,0)")).cast("double")
     return F.when(valid, value).otherwise(F.lit(None).cast("double"))
 
 
