@@ -323,3 +323,17 @@ DASHBOARD_REPORTS = {
     "conversion_source_device": conversion_source_device,
 }
 
+
+
+def funnel_by_entry_page(rollup: DataFrame) -> DataFrame:
+    """The six-stage funnel within each landing page label, for lander tests."""
+    labelled = rollup.withColumn("entry_label", classify.entry_label("entry_url"))
+    agg = labelled.groupBy("entry_label").agg(*_funnel_aggregates())
+    return _funnel_rows(agg, ["entry_label"])
+
+
+def conversion_by_hour(rollup: DataFrame) -> DataFrame:
+    """Sessions, conversion and bounce rate per hour of the session start."""
+    return M.summarize(
+        rollup, ["session_hour"], ["total_sessions", "conversion_rate", "bounce_rate"]
+    )

@@ -269,6 +269,14 @@ def lander_conversion_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lander_conversion_by_month(_hub(spark, data_dir))
 
 
+def funnel_by_entry_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.funnel_by_entry_page(_hub(spark, data_dir))
+
+
+def conversion_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.conversion_by_hour(_hub(spark, data_dir))
+
+
 # Reports that need no pageviews, or neither pageviews nor orders, skip those scans.
 _SESSION_ONLY_REPORTS = {
     "traffic_kpis",
