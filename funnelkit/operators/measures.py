@@ -124,25 +124,58 @@ def summarize(rollup: DataFrame, by: list[str], measures: Iterable[str]) -> Data
     return comps.select(*by, *[measure_column(m) for m in measures])
 
 
-def month_spine(rollup: DataFrame) -> DataFrame:
-    """Every month from the first session month to the last, as ``month``."""
-    bounds = rollup.where(F.col("session_month").isNotNull()).agg(
-        F.min("session_month").alias("lo"), F.max("session_month").alias("hi")
+def fill_periods(
+    per_period: DataFrame,
+    period: str,
+    step: str,
+    needed: list[str],
+    lags: dict[str, int] | None = None,
+) -> DataFrame:
+    """Every period from the first to the last, with components and lagged components.
+
+    ``per_period`` has one row per period that has data.  Its rows are packed
+    into one map keyed by period; the number of entries is bounded by the
+    calendar span (12 a year for months), not by the data volume.  Exploding
+    the period sequence then gives a gap-free table in one pass: an empty
+    period has 0 in every component, and ``lags`` adds, for each suffix, the
+    components of the period that many steps earlier (null before the first
+    period).  No self-join and no window is needed.
+    """
+    packed = per_period.agg(
+        F.min(period).alias("__lo"),
+        F.max(period).alias("__hi"),
+        F.map_from_entries(F.collect_list(F.struct(period, F.struct(*needed)))).alias("__by"),
     )
-    return bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    unit = F.expr(f"INTERVAL 1 {step}")
+    rows = packed.where(F.col("__lo").isNotNull()).select(
+        "__lo", "__by", F.explode(F.sequence("__lo", "__hi", unit)).alias(period)
     )
 
+    def value_at(when: Column, comp: str) -> Column:
+        found = F.try_element_at(F.col("__by"), when).getField(comp)
+        return F.coalesce(found, F.lit(0)).cast("bigint")
+
+    cols: list[Column] = [F.col(period)]
+    cols += [value_at(F.col(period), c).alias(c) for c in needed]
+    for suffix, back in (lags or {}).items():
+        earlier = (
+            F.add_months(F.col(period), -back) if step == "MONTH" else F.date_sub(F.col(period), back)
+        )
+        cols += [
+            F.when(earlier >= F.col("__lo"), value_at(earlier, c)).alias(f"{c}{suffix}")
+            for c in needed
+        ]
+    return rows.select(*cols)
+
 
-def monthly_components(rollup: DataFrame, measures: Iterable[str]) -> DataFrame:
-    """Components per month over a gap-free month spine; empty months hold 0."""
+def monthly_components(
+    rollup: DataFrame, measures: Iterable[str], lags: dict[str, int] | None = None
+) -> DataFrame:
+    """Components per month from the first session month to the last, gaps filled."""
     needed = components_of(measures)
     dated = rollup.where(F.col("session_month").isNotNull())
-    comps = component_table(dated, [F.col("session_month").alias("month")], needed)
-    filled = month_spine(rollup).join(comps, "month", "left")
-    return filled.select(
-        "month", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in needed]
-    )
+    per_month = component_table(dated, [F.col("session_month").alias("month")], needed)
+    return fill_periods(per_month, "month", "MONTH", needed, lags)
 
 
 def monthly(rollup: DataFrame, measures: Iterable[str] = ALL_MEASURES) -> DataFrame:
@@ -152,26 +185,15 @@ def monthly(rollup: DataFrame, measures: Iterable[str] = ALL_MEASURES) -> DataFr
     return comps.select("month", *[measure_column(m) for m in measures]).orderBy("month")
 
 
-def _shifted(comps: DataFrame, months: int, suffix: str, needed: list[str]) -> DataFrame:
-    return comps.select(
-        F.add_months("month", months).alias("month"),
-        *[F.col(c).alias(f"{c}{suffix}") for c in needed],
-    )
-
-
 def with_period_changes(rollup: DataFrame, measures: Iterable[str]) -> DataFrame:
     """Monthly measures, each with its prior-year value and yoy and mom changes.
 
-    Earlier months are found by joining on the shifted month, not by ``lag``,
-    so a gap in the data can never pick the wrong row.  Months outside the
-    session range have no prior values (null).
+    The earlier months are looked up by calendar month in the gap-free monthly
+    table, never by row position, so a gap in the data cannot pick the wrong
+    month.  Months before the first session month have no prior values.
     """
     measures = list(measures)
-    needed = components_of(measures)
-    comps = monthly_components(rollup, measures)
-    py = _shifted(comps, 12, "__py", needed)
-    pm = _shifted(comps, 1, "__pm", needed)
-    joined = comps.join(py, "month", "left").join(pm, "month", "left")
+    comps = monthly_components(rollup, measures, lags={"__py": 12, "__pm": 1})
     cols: list[Column] = [F.col("month")]
     for m in measures:
         cols.append(measure_column(m))
@@ -186,29 +208,4 @@ def with_period_changes(rollup: DataFrame, measures: Iterable[str]) -> DataFrame
             yoy = pct_change(F.col(m), one, F.col(f"{m}__py"), one)
             mom = pct_change(F.col(m), one, F.col(f"{m}__pm"), one)
         cols += [prior.alias(f"{m}_prior_year"), yoy.alias(f"{m}_yoy_pct"), mom.alias(f"{m}_mom_pct")]
-    return joined.select(*cols).orderBy("month")
-
-
-def prior_year(monthly_table: DataFrame, measure: str) -> DataFrame:
-    """A monthly measure with its value twelve months earlier (null outside the range)."""
-    earlier = monthly_table.select(
-        F.add_months("month", 12).alias("month"), F.col(measure).alias(f"{measure}_prior_year")
-    )
-    return monthly_table.select("month", measure).join(earlier, "month", "left").orderBy("month")
-
-
-def month_over_month(monthly_table: DataFrame, measure: str) -> DataFrame:
-    """A monthly count with the previous month's value and the relative change."""
-    earlier = monthly_table.select(
-        F.add_months("month", 1).alias("month"), F.col(measure).alias(f"{measure}_prev")
-    )
-    one = F.lit(1)
-    return (
-        monthly_table.select("month", measure)
-        .join(earlier, "month", "left")
-        .withColumn(
-            f"{measure}_mom_pct",
-            pct_change(F.col(measure), one, F.col(f"{measure}_prev"), one),
-        )
-        .orderBy("month")
-    )
+    return comps.select(*cols).orderBy("month")

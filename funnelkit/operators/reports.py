@@ -265,21 +265,11 @@ def kpis_by_source_device(rollup: DataFrame) -> DataFrame:
 
 def daily_kpis(rollup: DataFrame) -> DataFrame:
     """Sessions, orders, conversion and bounce for every day from the first session to the last."""
-    dated = _dated(rollup)
-    comps = M.component_table(
-        dated, [F.col("session_date").alias("day")], ["conversion_rate", "bounce_rate"]
-    )
-    bounds = dated.agg(F.min("session_date").alias("lo"), F.max("session_date").alias("hi"))
-    spine = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day")
-    )
-    filled = spine.join(comps, "day", "left").select(
-        "day",
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-            for c in ("total_sessions", "total_orders", "bounced_sessions")
-        ],
+    needed = ["total_sessions", "total_orders", "bounced_sessions"]
+    per_day = M.component_table(
+        _dated(rollup), [F.col("session_date").alias("day")], ["conversion_rate", "bounce_rate"]
     )
+    filled = M.fill_periods(per_day, "day", "DAY", needed)
     return filled.select(
         "day",
         "total_sessions",

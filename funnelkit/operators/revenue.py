@@ -120,20 +120,26 @@ def _orders_by_session(orders: DataFrame) -> DataFrame:
 
 
 def revenue_by_source(rollup: DataFrame, orders: DataFrame) -> DataFrame:
-    """Sessions, orders, revenue and revenue per session per channel."""
-    sessions = rollup.groupBy("traffic_source_type").agg(
-        F.count(F.lit(1)).alias("total_sessions"), F.sum("orders").alias("orders")
-    )
-    session_source = rollup.select(SESSION_ID, "traffic_source_type")
-    revenue = (
+    """Sessions, orders, revenue and revenue per session per channel.
+
+    Revenue is first summed per session (distinct order rows), joined to the
+    hub on the session key and then grouped once, so the hub is read once.
+    """
+    per_session = (
         _orders_by_session(orders)
-        .join(session_source, SESSION_ID, "inner")
-        .groupBy("traffic_source_type")
-        .agg(F.sum("price_usd").cast(MONEY).alias("revenue_usd"))
+        .groupBy(SESSION_ID)
+        .agg(F.sum("price_usd").alias("__revenue"))
+    )
+    joined = rollup.select(SESSION_ID, "traffic_source_type", "orders").join(
+        per_session, SESSION_ID, "left"
+    )
+    grouped = joined.groupBy("traffic_source_type").agg(
+        F.count(F.lit(1)).alias("total_sessions"),
+        F.sum("orders").alias("orders"),
+        F.sum("__revenue").cast(MONEY).alias("revenue_usd"),
     )
-    joined = sessions.join(revenue, "traffic_source_type", "left")
     rev = F.coalesce("revenue_usd", _zero(MONEY))
-    return joined.select(
+    return grouped.select(
         "traffic_source_type",
         F.col("total_sessions").cast("bigint").alias("total_sessions"),
         F.col("orders").cast("bigint").alias("orders"),
