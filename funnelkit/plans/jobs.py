@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelkit.functions.classify import page_type
 from funnelkit.operators import (
     approx,
     dimensions,
@@ -28,9 +29,9 @@ from funnelkit.operators import (
 )
 from funnelkit.plans import refresh, star
 from funnelkit.runtime import fresh_dir, join
-from funnelkit.schemas import RAW_TABLES, raw_columns
+from funnelkit.schemas import DEFAULT_STORAGE_NAMES, RAW_TABLES, raw_columns, raw_struct
 from funnelkit.sources.load import load_raw_lines
-from funnelkit.sources.tables import read_raw, read_table
+from funnelkit.sources.tables import read_raw, read_table, table_path
 from funnelkit.streaming import ingest, rollups
 
 LINES_TABLE = "raw_file_lines"
@@ -152,8 +153,6 @@ def session_legend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    from funnelkit.functions.classify import page_type
-
     types = _raw(spark, data_dir, "website_pageviews").select(
         page_type("pageview_url").alias("page_type")
     )
@@ -384,9 +383,7 @@ def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _table_glob(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
     """(folder, file glob) under which a table's Parquet files are streamed."""
-    from funnelkit.sources.tables import table_path
-
-    path = table_path(data_dir, table)
+    path = table_path(spark, data_dir, table)
     if path.endswith(".parquet"):
         return data_dir, f"{table}.parquet"
     return path, "*.parquet"
@@ -402,8 +399,6 @@ def streaming_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    from funnelkit.schemas import DEFAULT_STORAGE_NAMES, raw_struct
-
     folder, glob = _table_glob(spark, data_dir, DEFAULT_STORAGE_NAMES[table])
     return (
         spark.readStream.schema(raw_struct(table))

@@ -39,3 +39,26 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts]) if "://" in base else os.path.join(base, *parts)
+
+
+def cluster_settings(input_bytes: int, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Spark settings sized for an input of ``input_bytes``.
+
+    Shuffle partitions are sized so that each holds about ``partition_bytes``
+    of the largest input (pageviews dominate), adaptive execution merges small
+    partitions and splits skewed join partitions, and streaming state lives
+    in RocksDB on local disk with checkpoints in the shared folder.  Apply
+    them when building the session; nothing in the library sets them.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

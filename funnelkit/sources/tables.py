@@ -7,7 +7,6 @@ the rest; writes replace a table in full, never append.
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +15,27 @@ from funnelkit.runtime import join
 from funnelkit.schemas import DEFAULT_STORAGE_NAMES
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Path of table ``name`` under ``base_dir``; accepts ``name`` or ``name.parquet``."""
-    plain = os.path.join(base_dir, name)
-    with_ext = plain + ".parquet"
-    if base_dir.startswith(("file:", "/")) or "://" not in base_dir:
-        local = base_dir[len("file:") :] if base_dir.startswith("file:") else base_dir
-        if os.path.exists(os.path.join(local, name + ".parquet")):
-            return with_ext
-        if os.path.exists(os.path.join(local, name)):
-            return plain
-    return with_ext
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``base_dir``: ``name.parquet`` if present, else ``name``."""
+    with_ext = join(base_dir, f"{name}.parquet")
+    if _exists(spark, with_ext):
+        return with_ext
+    plain = join(base_dir, name)
+    return plain if _exists(spark, plain) else with_ext
 
 
 def read_table(
     spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None
 ) -> DataFrame:
     """Scan a stored table, keeping only ``columns`` when given."""
-    df = spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(spark, base_dir, name))
     return df.select(*columns) if columns else df
 
 
