@@ -209,3 +209,35 @@ def with_period_changes(rollup: DataFrame, measures: Iterable[str]) -> DataFrame
             mom = pct_change(F.col(m), one, F.col(f"{m}__pm"), one)
         cols += [prior.alias(f"{m}_prior_year"), yoy.alias(f"{m}_yoy_pct"), mom.alias(f"{m}_mom_pct")]
     return comps.select(*cols).orderBy("month")
+
+
+def _lookup_months(monthly_table: DataFrame, measure: str, back: int, name: str) -> DataFrame:
+    """Each month with the measure ``back`` months earlier, looked up by calendar month.
+
+    The monthly table is packed into one map keyed by month (bounded by the
+    calendar span), so no self-join is needed; a month outside the table
+    gives null.
+    """
+    packed = monthly_table.agg(
+        F.map_from_entries(F.collect_list(F.struct("month", measure))).alias("__by")
+    )
+    rows = packed.select("__by", F.explode(F.map_keys("__by")).alias("month"))
+    return rows.select(
+        "month",
+        F.col("__by")[F.col("month")].alias(measure),
+        F.try_element_at(F.col("__by"), F.add_months("month", -back)).alias(name),
+    ).orderBy("month")
+
+
+def prior_year(monthly_table: DataFrame, measure: str) -> DataFrame:
+    """A monthly measure with its value twelve months earlier (null outside the table)."""
+    return _lookup_months(monthly_table, measure, 12, f"{measure}_prior_year")
+
+
+def month_over_month(monthly_table: DataFrame, measure: str) -> DataFrame:
+    """A monthly count with last month's value and the relative change in percent."""
+    prev = _lookup_months(monthly_table, measure, 1, f"{measure}_prev")
+    one = F.lit(1)
+    return prev.withColumn(
+        f"{measure}_mom_pct", pct_change(F.col(measure), one, F.col(f"{measure}_prev"), one)
+    )

@@ -26,9 +26,13 @@ def _dated(rollup: DataFrame) -> DataFrame:
     return rollup.where(F.col("session_date").isNotNull())
 
 
-def _share_of_all(count_col: str) -> Column:
-    """A group's count in percent of all groups; use on aggregated rows only."""
-    return pct(F.col(count_col), F.sum(count_col).over(Window.partitionBy()))
+def share_of_total(count_col: str, within: list[str] | None = None) -> Column:
+    """A group's count in percent of all groups (or of the groups sharing ``within``).
+
+    The window runs over already aggregated rows, a handful per partition
+    key, so an unpartitioned window is cheap here; never use it on raw rows.
+    """
+    return pct(F.col(count_col), F.sum(count_col).over(Window.partitionBy(*(within or []))))
 
 
 TRAFFIC_KPI_MEASURES = (
@@ -56,7 +60,7 @@ def sessions_by_device(rollup: DataFrame) -> DataFrame:
     """Sessions per device type and each device's share of all sessions."""
     counts = rollup.groupBy("device_type").agg(F.count(F.lit(1)).alias("total_sessions"))
     return counts.select(
-        "device_type", "total_sessions", _share_of_all("total_sessions").alias("pct_of_total")
+        "device_type", "total_sessions", share_of_total("total_sessions").alias("pct_of_total")
     )
 
 
@@ -117,9 +121,11 @@ def source_seasonality(rollup: DataFrame) -> DataFrame:
         .groupBy(SOURCE, F.month("session_date").cast("int").alias("month_number"))
         .agg(F.count(F.lit(1)).alias("total_sessions"))
     )
-    per_source = F.sum("total_sessions").over(Window.partitionBy(SOURCE))
     return counts.select(
-        SOURCE, "month_number", "total_sessions", pct(F.col("total_sessions"), per_source).alias("pct_of_source")
+        SOURCE,
+        "month_number",
+        "total_sessions",
+        share_of_total("total_sessions", [SOURCE]).alias("pct_of_source"),
     )
 
 

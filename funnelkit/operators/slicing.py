@@ -57,6 +57,11 @@ def slice_orders(orders: DataFrame, sliced_sessions: DataFrame) -> DataFrame:
     )
 
 
+def session_pageviews(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
+    """Pageviews of the given sessions, each pageview row once."""
+    return pageviews.join(sessions.select(SESSION_ID), SESSION_ID, "left_semi")
+
+
 def slice_star(
     sliced_sessions: DataFrame,
     orders: DataFrame,
@@ -69,7 +74,7 @@ def slice_star(
     order_ids = sliced_orders.where(F.col("order_id").isNotNull()).select("order_id")
     return {
         "sessions": sliced_sessions,
-        "pageviews": pageviews.join(ids, SESSION_ID, "left_semi"),
+        "pageviews": session_pageviews(sliced_sessions, pageviews),
         "orders": sliced_orders,
         "order_items": items.join(order_ids, "order_id", "left_semi"),
     }

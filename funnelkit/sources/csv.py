@@ -75,6 +75,29 @@ def _typed(parsed: DataFrame, table: str) -> DataFrame:
     return apply_schema(normalize_nulls(parsed), table)
 
 
+def _read_dialect(
+    spark: SparkSession, path: str, schema: T.StructType | str, dialect: str
+) -> DataFrame:
+    typed = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    strings = T.StructType([T.StructField(f.name, T.StringType(), True) for f in typed.fields])
+    opts = dict(DIALECT_OPTIONS[dialect])
+    if dialect == "plain":
+        opts["lineSep"] = "\r\n"
+    parsed = spark.read.options(**opts).option("header", "true").schema(strings).csv(path)
+    parsed = normalize_nulls(parsed)
+    return parsed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in typed.fields])
+
+
+def read_csv_plain(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read CRLF, unquoted CSV with one header line into ``schema`` (strict casts)."""
+    return _read_dialect(spark, path, schema, "plain")
+
+
+def read_csv_quoted(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read LF CSV with optional double quotes into ``schema`` (strict casts)."""
+    return _read_dialect(spark, path, schema, "quoted")
+
+
 def read_csv_file(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one upload file of ``table`` (path or glob) into typed raw rows."""
     opts = dialect_options(table)

@@ -157,3 +157,27 @@ def test_injected_duplicates_and_null_keys(spark, tmp_path):
     assert orphans["PAGEVIEWS — unknown session"] == sum(1 for h in HITS if h[1] not in (1, 3, 4))
     rollup = jobs.session_rollup(spark, folder)
     assert rollup.count() == 3
+
+
+def test_prior_year_and_month_over_month_helpers(spark, shop):
+    from funnelkit.operators import measures
+
+    monthly = measures.monthly(jobs.session_rollup(spark, shop), ["total_sessions"])
+    mom = {r.month: r.total_sessions_mom_pct for r in measures.month_over_month(monthly, "total_sessions").collect()}
+    assert [mom[dt.date(2012, m, 1)] for m in (3, 4, 5, 6)] == [None, 50.0, -100.0, None]
+    py = {r.month: r.total_sessions_prior_year for r in measures.prior_year(monthly, "total_sessions").collect()}
+    assert py[dt.date(2013, 3, 1)] == 2 and py[dt.date(2012, 3, 1)] is None
+
+
+def test_generic_csv_readers(spark, tmp_path):
+    from funnelkit.sources.csv import read_csv_plain, read_csv_quoted
+
+    # Made-up files in both dialects.
+    plain = tmp_path / "plain.csv"
+    plain.write_bytes(b'id,name\r\n1, "a" \r\n2,NULL\r\n')
+    quoted = tmp_path / "quoted.csv"
+    quoted.write_bytes(b'id,name\n1,"x, ""y"""\n2,""\n')
+    got_plain = [tuple(r) for r in read_csv_plain(spark, str(plain), "id BIGINT, name STRING").orderBy("id").collect()]
+    got_quoted = [tuple(r) for r in read_csv_quoted(spark, str(quoted), "id BIGINT, name STRING").orderBy("id").collect()]
+    assert got_plain == [(1, '"a"'), (2, None)]
+    assert got_quoted == [(1, 'x, "y"'), (2, None)]
