@@ -4,11 +4,16 @@ Only what is known when a session starts is used: channel, device, landing
 page label, new or repeat, hour and weekday.  Pageview counts, funnel flags
 and durations describe the session's outcome and would leak the label.
 
-The model is Spark ML's logistic regression on one-hot encoded features, so
-training is a distributed optimisation (each iteration is one aggregation
-over the executors) and scoring is a projection.  With an intercept and no
-regularisation the mean score equals the training conversion share.  Nulls in
-a feature become their own category, so every session gets a score.
+The model is Spark ML's logistic regression on one-hot encoded features.
+All features are categories, so sessions are first aggregated to one row per
+feature combination that occurs, with the number of sessions with and
+without an order.  Fitting on those rows, weighted by the counts, maximises
+exactly the same likelihood as fitting on every session, but the optimiser's
+passes read a table bounded by the number of combinations instead of the
+session table.  Scoring applies the fitted pipeline to every session as a
+projection, with no join.  With an intercept and no regularisation the mean
+score equals the conversion share.  Nulls in a feature become their own
+category, so every session gets a score.
 """
 
 from __future__ import annotations
@@ -21,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions import classify, dates
-from funnelkit.runtime import shared_dir
 
 CATEGORICAL_FEATURES = (
     "traffic_source_type",
@@ -67,6 +71,7 @@ def propensity_pipeline(max_iter: int = 100, reg_param: float = 0.0) -> Pipeline
             LogisticRegression(
                 featuresCol="features",
                 labelCol="label",
+                weightCol="weight",
                 maxIter=max_iter,
                 regParam=reg_param,
                 standardization=False,
@@ -75,8 +80,28 @@ def propensity_pipeline(max_iter: int = 100, reg_param: float = 0.0) -> Pipeline
     )
 
 
+def training_cells(features: DataFrame) -> DataFrame:
+    """One weighted row per (feature combination, outcome) that occurs."""
+    cells = features.groupBy(*CATEGORICAL_FEATURES).agg(
+        F.count_if(F.col("label") == 1.0).alias("__pos"),
+        F.count_if(F.col("label") == 0.0).alias("__neg"),
+    )
+    outcomes = F.explode(
+        F.array(
+            F.struct(F.lit(1.0).alias("label"), F.col("__pos").cast("double").alias("weight")),
+            F.struct(F.lit(0.0).alias("label"), F.col("__neg").cast("double").alias("weight")),
+        )
+    )
+    return (
+        cells.select(*CATEGORICAL_FEATURES, outcomes.alias("__o"))
+        .select(*CATEGORICAL_FEATURES, "__o.label", "__o.weight")
+        .where(F.col("weight") > 0)
+    )
+
+
 def fit_propensity(features: DataFrame, max_iter: int = 100) -> PipelineModel:
-    return propensity_pipeline(max_iter=max_iter).fit(features)
+    """Fit on the weighted feature combinations of ``features``."""
+    return propensity_pipeline(max_iter=max_iter).fit(training_cells(features))
 
 
 def score_sessions(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -88,13 +113,7 @@ def score_sessions(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def conversion_propensity(rollup: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Fit on all sessions and score each one.
-
-    The features are read several times (indexing, every optimiser pass,
-    scoring), so they are checkpointed once to the shared folder instead of
-    recomputing the session hub each time.
-    """
-    shared_dir(rollup.sparkSession)
-    features = session_features(rollup).checkpoint()
+    """Fit on all sessions (as weighted feature combinations) and score each one."""
+    features = session_features(rollup)
     model = fit_propensity(features, max_iter=max_iter)
     return score_sessions(model, features)
