@@ -191,6 +191,22 @@ def conversion_summary(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def lowest_values(df: DataFrame, column: str, n: int) -> list:
+    """The ``n`` smallest distinct non-null values of a column, as scalar subqueries.
+
+    Each value is the minimum above the previous one: one column scan reduced
+    to a single row on the map side, instead of shuffling every distinct
+    value to keep ``n`` of them.  Returns Columns usable in ``isin``.
+    """
+    values = []
+    remaining = df.select(column).where(F.col(column).isNotNull())
+    for _ in range(n):
+        current = remaining.agg(F.min(column)).scalar()
+        values.append(current)
+        remaining = remaining.where(F.col(column) > current)
+    return values
+
+
 def sample_session_paths(pageviews: DataFrame, n: int = 3) -> DataFrame:
     """Every pageview of the ``n`` lowest session ids, in page order.
 
@@ -198,15 +214,13 @@ def sample_session_paths(pageviews: DataFrame, n: int = 3) -> DataFrame:
     the balanced row numbering of the pageview fact, so it is returned in full
     without one task holding all its hits.
     """
-    lowest = (
-        pageviews.where(F.col("website_session_id").isNotNull())
-        .select("website_session_id")
-        .distinct()
-        .orderBy("website_session_id")
-        .limit(n)
+    ids = pageviews.sparkSession.range(1).select(
+        F.explode(F.array(*lowest_values(pageviews, "website_session_id", n))).alias(
+            "website_session_id"
+        )
     )
-    # At most n ids: a bounded broadcast.
-    chosen = pageviews.join(F.broadcast(lowest), "website_session_id", "left_semi")
+    # At most n ids: a broadcast with a fixed size bound.
+    chosen = pageviews.join(F.broadcast(ids), "website_session_id", "left_semi")
     return (
         fact_pageviews(chosen)
         .select("website_session_id", "pageview_url", "page_order", "is_first_pageview")
