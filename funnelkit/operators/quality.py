@@ -103,10 +103,17 @@ def orphan_key_counts(
         parent_keys = (
             tables[parent].where(F.col(pkey).isNotNull()).select(F.col(pkey).alias("__k")).distinct()
         )
-        children = tables[child].where(F.col(ckey).isNotNull()).select(F.col(ckey).alias("__k"))
+        # Children are reduced to (key, rows) on the map side first, so a key
+        # held by a tenth of all rows (a crawler's session) is one row per task.
+        children = (
+            tables[child]
+            .where(F.col(ckey).isNotNull())
+            .groupBy(F.col(ckey).alias("__k"))
+            .agg(F.count(F.lit(1)).alias("__rows"))
+        )
         orphans = children.join(parent_keys, "__k", "left_anti")
         parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("orphans")).select(
+            orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("orphans")).select(
                 F.lit(name).alias("check_name"), "orphans"
             )
         )
