@@ -20,15 +20,13 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local one only if unset."""
-    value = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_KEY, None
-    )
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    value = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not value:
         value = tempfile.mkdtemp(prefix="funnelkit-")
         spark.conf.set(CHECKPOINT_KEY, value)
-    spark.sparkContext.setCheckpointDir(value)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
