@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions import classify, dates
+from funnelkit.runtime import shared_dir
 
 CATEGORICAL_FEATURES = (
     "traffic_source_type",
@@ -100,8 +101,14 @@ def training_cells(features: DataFrame) -> DataFrame:
 
 
 def fit_propensity(features: DataFrame, max_iter: int = 100) -> PipelineModel:
-    """Fit on the weighted feature combinations of ``features``."""
-    return propensity_pipeline(max_iter=max_iter).fit(training_cells(features))
+    """Fit on the weighted feature combinations of ``features``.
+
+    The combinations are checkpointed to the shared folder: the estimators
+    read them several times, and each read would otherwise recompute the
+    aggregation over all sessions.
+    """
+    shared_dir(features.sparkSession)
+    return propensity_pipeline(max_iter=max_iter).fit(training_cells(features).checkpoint())
 
 
 def score_sessions(model: PipelineModel, features: DataFrame) -> DataFrame:
