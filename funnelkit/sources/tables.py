@@ -57,7 +57,7 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_tables(tables: dict[str, DataFrame], base_dir: str, parallelism: int = 4) -> None:
+def write_tables(tables: dict[str, DataFrame], base_dir: str, parallelism: int = 8) -> None:
     """Write independent tables to ``base_dir/<name>``, several jobs at a time.
 
     Each table is its own Spark job; submitting a few at once lets small
