@@ -18,7 +18,7 @@ from funnelkit.operators.reports import DASHBOARD_REPORTS
 from funnelkit.plans.star import build_star, log_checks, read_raw_tables, star_checks
 from funnelkit.runtime import join
 from funnelkit.schemas import RAW_TABLES
-from funnelkit.sources.load import load_raw_lines
+from funnelkit.sources.load import load_raw_files, load_raw_lines
 from funnelkit.sources.tables import write_table, write_tables
 
 HUB_TABLE = "session_rollup"
@@ -49,13 +49,23 @@ def raw_checks(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def end_to_end_refresh(spark: SparkSession, lines: DataFrame, dest: str) -> DataFrame:
-    """Load an upload, check it, build the star schema and reports; count every table.
+    """Load an upload held as a lines table, check it, build the star schema and reports.
 
     Layout under ``dest``: ``raw/<table>``, ``star/<table>``, ``report/<name>``
     and the stored hub in ``hub/``.  Returns ``layer, table_name, row_count``.
     """
+    load_raw_lines(spark, lines, join(dest, "raw"))
+    return _refresh_after_load(spark, dest)
+
+
+def end_to_end_refresh_from_files(spark: SparkSession, src_dir: str, dest: str) -> DataFrame:
+    """The same run for an upload of ``<table>.csv`` files in ``src_dir``."""
+    load_raw_files(spark, src_dir, join(dest, "raw"))
+    return _refresh_after_load(spark, dest)
+
+
+def _refresh_after_load(spark: SparkSession, dest: str) -> DataFrame:
     raw_dir, star_dir, report_dir = join(dest, "raw"), join(dest, "star"), join(dest, "report")
-    load_raw_lines(spark, lines, raw_dir)
     names = {t: t for t in RAW_TABLES}
     raw = read_raw_tables(spark, raw_dir, storage_names=names)
     log_checks(raw_checks(raw))
