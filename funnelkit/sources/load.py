@@ -41,9 +41,11 @@ def _stage_and_replace(
     spark: SparkSession, parsed: dict[str, DataFrame], dest: str
 ) -> DataFrame:
     staging = join(dest, f"_staging-{uuid.uuid4().hex[:12]}")
-    write_tables(parsed, staging)
-    write_tables({t: spark.read.parquet(join(staging, t)) for t in parsed}, dest)
-    _remove_own_folder(spark, staging)
+    try:
+        write_tables(parsed, staging)
+        write_tables({t: spark.read.parquet(join(staging, t)) for t in parsed}, dest)
+    finally:
+        _remove_own_folder(spark, staging)
     stored = {t: spark.read.parquet(join(dest, t)) for t in parsed}
     return row_counts(stored)
 

@@ -86,6 +86,7 @@ def test_malformed_line_fails_and_keeps_previous_tables(spark, tmp_path, bad_lin
         load_raw_files(spark, str(bad), dest)
     kept = spark.read.parquet(os.path.join(dest, "products")).collect()
     assert [r.product_name for r in kept] == ["kept"]
+    assert not [name for name in os.listdir(dest) if name.startswith("_staging")]
 
 
 def test_line_table_and_files_load_identically_and_reruns_change_nothing(spark, sf_small, tmp_path):
