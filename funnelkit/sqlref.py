@@ -1,4 +1,4 @@
-"""Reference SQL for the named queries, used to cross-check the Spark jobs.
+"""Cross-check SQL for the named queries, used to test the Spark jobs.
 
 Each ``plans/sql/<query>.sql`` file states in plain SQL (DuckDB dialect) what
 one query returns, over the raw tables registered as views under their
@@ -63,11 +63,11 @@ def available() -> list[str]:
     )
 
 
-def oracle_sql(name: str) -> str:
+def sql_for(name: str) -> str:
     """The complete SQL of one query, shared definitions included."""
     return _with_definitions(name)
 
 
-def oracle_queries() -> dict[str, str]:
-    """Reference SQL of every query that has one (shared definitions excluded)."""
-    return {name: oracle_sql(name) for name in available()}
+def all_sql() -> dict[str, str]:
+    """Cross-check SQL of every query that has one (shared definitions included)."""
+    return {name: sql_for(name) for name in available()}

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as that SQL.
+"""Every query with cross-check SQL returns the same rows as that SQL.
 
 Runs on the small tables and on the odd copy, which holds nulls, repeated
 rows and repeated keys.
@@ -16,12 +16,12 @@ NAMES = [n for n in sqlref.available() if n != "session_rollup"] + ["session_rol
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_its_sql_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
-    assert_same_rows(df, sqlref.oracle_sql(name), odd)
+    assert_same_rows(df, sqlref.sql_for(name), odd)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_its_sql(spark, sf_small, name):
     df = getattr(jobs, name)(spark, sf_small)
-    assert_same_rows(df, sqlref.oracle_sql(name), sf_small)
+    assert_same_rows(df, sqlref.sql_for(name), sf_small)

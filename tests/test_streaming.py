@@ -76,7 +76,7 @@ def test_session_rollup_stream_restart_matches_batch(spark, odd, tmp_path):
         "website_session_id bigint, pageviews bigint, first_seen timestamp_ntz, "
         "last_seen timestamp_ntz, reached_thank_you boolean",
     )
-    assert_same_rows(current, sqlref.oracle_sql("streaming_session_rollup"), odd)
+    assert_same_rows(current, sqlref.sql_for("streaming_session_rollup"), odd)
 
 
 def test_daily_sessions_stream_restart_matches_batch(spark, odd, tmp_path):
@@ -88,4 +88,4 @@ def test_daily_sessions_stream_restart_matches_batch(spark, odd, tmp_path):
         spark, changelog, ["session_date", "traffic_source_type"],
         "session_date date, traffic_source_type string, sessions bigint",
     )
-    assert_same_rows(current, sqlref.oracle_sql("streaming_daily_sessions_by_source"), odd)
+    assert_same_rows(current, sqlref.sql_for("streaming_daily_sessions_by_source"), odd)
