@@ -66,7 +66,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             result = refresh.end_to_end_refresh_from_files(spark, args.csv_dir, args.dest)
         result.show(100, truncate=False)
     elif args.command == "star":
-        star.build_star(spark, star.read_raw_tables(spark, args.raw), args.dest).show(truncate=False)
+        raw = star.read_raw_tables(spark, args.raw)
+        star.build_star(spark, raw, args.dest).show(truncate=False)
     else:
         df = getattr(jobs, args.name)(spark, args.data)
         if args.out:

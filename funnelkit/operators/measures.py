@@ -93,7 +93,7 @@ ALL_MEASURES = (
 def components_of(measures: Iterable[str]) -> list[str]:
     needed: list[str] = []
     for m in measures:
-        parts = [m] if m in COUNT_MEASURES or m not in RATIO_MEASURES else list(RATIO_MEASURES[m][:2])
+        parts = list(RATIO_MEASURES[m][:2]) if m in RATIO_MEASURES else [m]
         for p in parts:
             if p not in needed:
                 needed.append(p)
@@ -158,9 +158,10 @@ def fill_periods(
     cols: list[Column] = [F.col(period)]
     cols += [value_at(F.col(period), c).alias(c) for c in needed]
     for suffix, back in (lags or {}).items():
-        earlier = (
-            F.add_months(F.col(period), -back) if step == "MONTH" else F.date_sub(F.col(period), back)
-        )
+        if step == "MONTH":
+            earlier = F.add_months(F.col(period), -back)
+        else:
+            earlier = F.date_sub(F.col(period), back)
         cols += [
             F.when(earlier >= F.col("__lo"), value_at(earlier, c)).alias(f"{c}{suffix}")
             for c in needed
@@ -207,7 +208,11 @@ def with_period_changes(rollup: DataFrame, measures: Iterable[str]) -> DataFrame
             prior = F.col(f"{m}__py").cast("bigint")
             yoy = pct_change(F.col(m), one, F.col(f"{m}__py"), one)
             mom = pct_change(F.col(m), one, F.col(f"{m}__pm"), one)
-        cols += [prior.alias(f"{m}_prior_year"), yoy.alias(f"{m}_yoy_pct"), mom.alias(f"{m}_mom_pct")]
+        cols += [
+            prior.alias(f"{m}_prior_year"),
+            yoy.alias(f"{m}_yoy_pct"),
+            mom.alias(f"{m}_mom_pct"),
+        ]
     return comps.select(*cols).orderBy("month")
 
 

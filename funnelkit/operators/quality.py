@@ -39,11 +39,15 @@ ORPHAN_KEY_CHECKS = {
     "PAGEVIEWS — unknown session": (
         "website_pageviews", "website_session_id", "website_sessions", "website_session_id"
     ),
-    "ORDERS — unknown session": ("orders", "website_session_id", "website_sessions", "website_session_id"),
+    "ORDERS — unknown session": (
+        "orders", "website_session_id", "website_sessions", "website_session_id"
+    ),
     "ORDERS — unknown product": ("orders", "primary_product_id", "products", "product_id"),
     "ORDER_ITEMS — unknown order": ("order_items", "order_id", "orders", "order_id"),
     "ORDER_ITEMS — unknown product": ("order_items", "product_id", "products", "product_id"),
-    "REFUNDS — unknown item": ("order_item_refunds", "order_item_id", "order_items", "order_item_id"),
+    "REFUNDS — unknown item": (
+        "order_item_refunds", "order_item_id", "order_items", "order_item_id"
+    ),
 }
 
 
@@ -101,7 +105,10 @@ def orphan_key_counts(
     parts = []
     for name, (child, ckey, parent, pkey) in checks.items():
         parent_keys = (
-            tables[parent].where(F.col(pkey).isNotNull()).select(F.col(pkey).alias("__k")).distinct()
+            tables[parent]
+            .where(F.col(pkey).isNotNull())
+            .select(F.col(pkey).alias("__k"))
+            .distinct()
         )
         # Children are reduced to (key, rows) on the map side first, so a key
         # held by a tenth of all rows (a crawler's session) is one row per task.
@@ -112,10 +119,9 @@ def orphan_key_counts(
             .agg(F.count(F.lit(1)).alias("__rows"))
         )
         orphans = children.join(parent_keys, "__k", "left_anti")
+        total = F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint")
         parts.append(
-            orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("orphans")).select(
-                F.lit(name).alias("check_name"), "orphans"
-            )
+            orphans.agg(total.alias("orphans")).select(F.lit(name).alias("check_name"), "orphans")
         )
     return _stack(parts)
 
@@ -170,14 +176,18 @@ def traffic_mix(fact_sessions: DataFrame) -> DataFrame:
     )
     total = F.sum("session_count").over(Window.partitionBy())
     return counts.select(
-        "traffic_source_type", "session_count", pct(F.col("session_count"), total).alias("pct_of_total")
+        "traffic_source_type",
+        "session_count",
+        pct(F.col("session_count"), total).alias("pct_of_total"),
     ).orderBy(F.desc("session_count"), "traffic_source_type")
 
 
 def conversion_summary(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct orders of known sessions over distinct sessions, in percent."""
     session_ids = (
-        sessions.where(F.col("website_session_id").isNotNull()).select("website_session_id").distinct()
+        sessions.where(F.col("website_session_id").isNotNull())
+        .select("website_session_id")
+        .distinct()
     )
     n_sessions = session_ids.agg(F.count(F.lit(1)).alias("total_sessions"))
     matched = (
@@ -190,7 +200,10 @@ def conversion_summary(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     both = n_sessions.select("total_sessions", F.lit(None).cast("bigint").alias("total_orders"))
     both = both.unionByName(
         n_orders.select(F.lit(None).cast("bigint").alias("total_sessions"), "total_orders")
-    ).agg(F.max("total_sessions").alias("total_sessions"), F.max("total_orders").alias("total_orders"))
+    ).agg(
+        F.max("total_sessions").alias("total_sessions"),
+        F.max("total_orders").alias("total_orders"),
+    )
     return both.select(
         "total_sessions",
         "total_orders",

@@ -109,7 +109,9 @@ def order_lines_with_product(orders: DataFrame, items: DataFrame, products: Data
     )
 
 
-def with_calendar_hour(rollup: DataFrame, calendar: DataFrame, hours: DataFrame | None = None) -> DataFrame:
+def with_calendar_hour(
+    rollup: DataFrame, calendar: DataFrame, hours: DataFrame | None = None
+) -> DataFrame:
     """Sessions with their calendar attributes and period of the day.
 
     The calendar (five years of days) and the 24-hour lookup have fixed sizes,
@@ -118,7 +120,11 @@ def with_calendar_hour(rollup: DataFrame, calendar: DataFrame, hours: DataFrame
     spark = rollup.sparkSession
     hours = hours if hours is not None else dim_hour(spark)
     cal = calendar.select(
-        F.col("full_date").alias("session_date"), "date_key", "day_name", "day_sort_order", "is_weekend"
+        F.col("full_date").alias("session_date"),
+        "date_key",
+        "day_name",
+        "day_sort_order",
+        "is_weekend",
     )
     hr = hours.select(F.col("hour").alias("session_hour"), "hour_period")
     return (

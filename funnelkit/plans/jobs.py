@@ -66,40 +66,49 @@ def _hub(
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the upload held in raw_file_lines into fresh typed raw tables; row count per table."""
     lines = read_table(spark, data_dir, LINES_TABLE)
     return load_raw_lines(spark, lines, fresh_dir(spark, "raw"))
 
 
 def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows of each raw table, repeats and null keys included."""
     return quality.row_counts(_raw_tables(spark, data_dir))
 
 
 def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values held by two or more rows, for the four keyed raw tables."""
     return quality.duplicate_key_counts(_raw_tables(spark, data_dir))
 
 
 def null_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with a null key, for five key columns of the raw tables."""
     return quality.null_key_counts(_raw_tables(spark, data_dir))
 
 
 def orphan_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose foreign key has no parent, per declared relationship."""
     return quality.orphan_key_counts(_raw_tables(spark, data_dir))
 
 
 def campaign_null_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session rows with and without a campaign tag (unpaid traffic has none)."""
     return quality.campaign_null_share(_raw(spark, data_dir, "website_sessions"))
 
 
 def order_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last order time and the month boundaries between them."""
     return quality.order_date_coverage(_raw(spark, data_dir, "orders"))
 
 
 def raw_preview_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five raw session rows in key order, for a person to inspect."""
     sessions = _raw(spark, data_dir, "website_sessions")
     return quality.preview(sessions, 5, order_by=raw_columns("website_sessions"))
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, check, build the star schema and reports; row count of every stored table."""
     lines = read_table(spark, data_dir, LINES_TABLE)
     return refresh.end_to_end_refresh(spark, lines, fresh_dir(spark, "refresh"))
 
@@ -108,10 +117,12 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the seven star tables; their row counts."""
     return star.build_star(spark, _raw_tables(spark, data_dir), fresh_dir(spark, "star"))
 
 
 def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star tables and count what was stored, to compare with the raw counts."""
     dest = fresh_dir(spark, "star")
     star.build_star(spark, _raw_tables(spark, data_dir), dest)
     return star.star_row_counts(spark, dest)
@@ -120,7 +131,13 @@ def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [
         _raw(spark, data_dir, t).select(F.col("created_at").cast("date").alias("full_date"))
-        for t in ("website_sessions", "website_pageviews", "orders", "order_items", "order_item_refunds")
+        for t in (
+            "website_sessions",
+            "website_pageviews",
+            "orders",
+            "order_items",
+            "order_item_refunds",
+        )
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -129,18 +146,22 @@ def _fact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar 2012-2016, confirmed to cover every fact date in that window."""
     return dimensions.dim_date_covering(spark, _fact_dates(spark, data_dir))
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First day, last day and number of days of the calendar."""
     return quality.calendar_coverage(dim_date(spark, data_dir))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension with the launch time renamed."""
     return dimensions.dim_product(_raw(spark, data_dir, "products"))
 
 
 def dim_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour lookup with period of the day, confirmed to cover every session hour."""
     hours = _raw(spark, data_dir, "website_sessions").select(
         F.hour("created_at").cast("int").alias("hour")
     )
@@ -148,54 +169,67 @@ def dim_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_legend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the repeat-session flag values."""
     flags = _raw(spark, data_dir, "website_sessions").select("is_repeat_session")
     return dimensions.conform_lookup(dimensions.session_legend(spark), flags, "is_repeat_session")
 
 
 def funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered funnel stages and the page type that marks each."""
     types = _raw(spark, data_dir, "website_pageviews").select(
         page_type("pageview_url").alias("page_type")
     )
     stages = dimensions.funnel_stages(spark)
     entry = stages.where(F.col("page_type").isNull())
-    marked = dimensions.conform_lookup(stages.where(F.col("page_type").isNotNull()), types, "page_type")
+    marked = dimensions.conform_lookup(
+        stages.where(F.col("page_type").isNotNull()), types, "page_type"
+    )
     return entry.unionByName(marked).orderBy("stage_order")
 
 
 def lander_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing paths and their labels for entry-page reports."""
     urls = _raw(spark, data_dir, "website_pageviews").select("pageview_url")
     return dimensions.conform_lookup(dimensions.lander_stages(spark), urls, "pageview_url")
 
 
 def fact_website_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session fact: date key, date, hour, lower-cased device, channel."""
     return facts.fact_website_sessions(_raw(spark, data_dir, "website_sessions"))
 
 
 def fact_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pageview fact: date key, page type, position in the session, first-page flag."""
     return facts.fact_pageviews(_raw(spark, data_dir, "website_pageviews"))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order fact: date key, revenue, cost and exact profit."""
     return facts.fact_orders(_raw(spark, data_dir, "orders"))
 
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order line fact: date key, revenue, cost and exact profit."""
     return facts.fact_order_items(_raw(spark, data_dir, "order_items"))
 
 
 def fact_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refund fact: date key and renamed time column."""
     return facts.fact_refunds(_raw(spark, data_dir, "order_item_refunds"))
 
 
 def traffic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session rows per channel with their share, largest first."""
     return quality.traffic_mix(fact_website_sessions(spark, data_dir))
 
 
 def sample_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered page paths of the three lowest session ids."""
     return quality.sample_session_paths(_raw(spark, data_dir, "website_pageviews"))
 
 
 def conversion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders of known sessions per hundred distinct sessions."""
     return quality.conversion_summary(
         _raw(spark, data_dir, "website_sessions"), _raw(spark, data_dir, "orders")
     )
@@ -205,6 +239,7 @@ def conversion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session hub: one row per session with everything the reports measure."""
     return _hub(spark, data_dir)
 
 
@@ -216,6 +251,7 @@ def sessions_in_slice(
     devices: tuple[str, ...] = SLICE_DEVICES,
     sources: tuple[str, ...] = SLICE_SOURCES,
 ) -> DataFrame:
+    """Sessions of 2013 on mobile from paid search (the default dashboard slicer)."""
     sessions = _hub(spark, data_dir, pageviews=False, orders=False)
     return slicing.filter_sessions(sessions, start, end, devices, sources).select(
         "website_session_id", "session_date", "device_type", "traffic_source_type"
@@ -223,16 +259,19 @@ def sessions_in_slice(
 
 
 def slice_drillthrough_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of the sliced sessions, following their session's date."""
     sliced = sessions_in_slice(spark, data_dir)
     return slicing.slice_orders(_raw(spark, data_dir, "orders"), sliced)
 
 
 def session_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of known sessions with the session's date and channel."""
     sessions = _hub(spark, data_dir, pageviews=False, orders=False)
     return slicing.session_orders(sessions, _raw(spark, data_dir, "orders"))
 
 
 def order_lines_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines of known orders with product name, revenue, cost, profit."""
     return slicing.order_lines_with_product(
         _raw(spark, data_dir, "orders"),
         _raw(spark, data_dir, "order_items"),
@@ -241,6 +280,7 @@ def order_lines_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessions_with_calendar_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions with calendar attributes and period of the day."""
     sessions = _hub(spark, data_dir, pageviews=False, orders=False)
     return slicing.with_calendar_hour(sessions, dimensions.dim_date(spark))
 
@@ -249,30 +289,37 @@ def sessions_with_calendar_hour(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every traffic, engagement and conversion measure over all sessions."""
     return reports.overall_kpis(_hub(spark, data_dir))
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session measure per month, empty months included."""
     return reports.monthly_kpis(_hub(spark, data_dir))
 
 
 def kpis_by_source_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, users, conversion and bounce per channel and device."""
     return reports.kpis_by_source_device(_hub(spark, data_dir))
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, orders, conversion and bounce per day, empty days included."""
     return reports.daily_kpis(_hub(spark, data_dir))
 
 
 def lander_conversion_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, bounce and conversion per month and listed landing page."""
     return reports.lander_conversion_by_month(_hub(spark, data_dir))
 
 
 def funnel_by_entry_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six-stage funnel per landing page label, for lander tests."""
     return reports.funnel_by_entry_page(_hub(spark, data_dir))
 
 
 def conversion_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, conversion and bounce per hour of the day."""
     return reports.conversion_by_hour(_hub(spark, data_dir))
 
 
@@ -330,6 +377,7 @@ conversion_source_device = _report("conversion_source_device")
 
 
 def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the hub and the eighteen dashboard tables; rows per report."""
     dest = fresh_dir(spark, "dashboard")
     hub_table = refresh.store_session_rollup(spark, _raw_tables(spark, data_dir), join(dest, "hub"))
     return refresh.refresh_dashboard_tables(spark, hub_table, join(dest, "report"))
@@ -339,12 +387,14 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, cost, profit and refunds per month of when they happened."""
     return revenue.monthly_revenue_profit(
         _raw(spark, data_dir, "orders"), _raw(spark, data_dir, "order_item_refunds")
     )
 
 
 def product_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items sold and refunded, refund rate and refunded amount per product."""
     return revenue.product_refund_rates(
         _raw(spark, data_dir, "order_items"),
         _raw(spark, data_dir, "order_item_refunds"),
@@ -353,12 +403,14 @@ def product_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, orders, revenue and revenue per session per channel."""
     return revenue.revenue_by_source(
         _hub(spark, data_dir, pageviews=False), _raw(spark, data_dir, "orders")
     )
 
 
 def first_touch_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, orders and revenue credited to each user's first channel."""
     sessions = _hub(spark, data_dir, pageviews=False, orders=False)
     return revenue.first_touch_revenue_by_source(sessions, _raw(spark, data_dir, "orders"))
 
@@ -367,14 +419,17 @@ def first_touch_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_distinct_users_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct visitors per month (HyperLogLog++, about 1% error)."""
     return approx.approx_distinct_users_by_month(_raw(spark, data_dir, "website_sessions"))
 
 
 def session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile duration per channel."""
     return approx.session_duration_quantiles(_hub(spark, data_dir))
 
 
 def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of an order for each session, from start-of-session features."""
     return propensity.conversion_propensity(_hub(spark, data_dir))
 
 
@@ -390,6 +445,7 @@ def _table_glob(spark: SparkSession, data_dir: str, table: str) -> tuple[str, st
 
 
 def streaming_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream pageview CSV lines into the typed raw pageview table."""
     folder, glob = _table_glob(spark, data_dir, LINES_TABLE)
     lines = ingest.line_file_stream(spark, folder, glob)
     work = fresh_dir(spark, "pageview-ingest")
@@ -408,6 +464,7 @@ def _stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def streaming_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-session hits, first and last hit and thank-you flag, from a stream."""
     stream = _stream_table(spark, data_dir, "website_pageviews")
     work = fresh_dir(spark, "session-rollup-stream")
     query = rollups.start_changelog(
@@ -424,6 +481,7 @@ def streaming_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_daily_sessions_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions per day and channel, from a stream."""
     stream = _stream_table(spark, data_dir, "website_sessions")
     work = fresh_dir(spark, "daily-sessions-stream")
     query = rollups.start_changelog(

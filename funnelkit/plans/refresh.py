@@ -75,7 +75,9 @@ def _refresh_after_load(spark: SparkSession, dest: str) -> DataFrame:
     report_counts = refresh_dashboard_tables(spark, hub, report_dir)
     stored_raw = {t: spark.read.parquet(join(raw_dir, t)) for t in RAW_TABLES}
     layers = [
-        quality.row_counts(stored_raw).select(F.lit("raw").alias("layer"), "table_name", "row_count"),
+        quality.row_counts(stored_raw).select(
+            F.lit("raw").alias("layer"), "table_name", "row_count"
+        ),
         star_counts.select(F.lit("star").alias("layer"), "table_name", "row_count"),
         report_counts.select(
             F.lit("report").alias("layer"), F.col("report_name").alias("table_name"), "row_count"
