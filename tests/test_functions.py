@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions import classify, numeric
-from funnelkit.functions.ranking import number_within_groups
+from funnelkit.functions.ranking import hot_keys, number_within_groups
 
 
 def test_round_ratio_is_exact_and_rounds_halves_away_from_zero(spark):
@@ -109,3 +109,17 @@ def test_number_within_groups_spreads_the_hot_key_over_partitions(spark):
     assert len(sizes) == 8 and max(r["count"] for r in sizes) < 20_000 / 2
     got = number_within_groups(df, "k", [F.asc("v")], "pos", num_partitions=8)
     assert got.where(F.col("pos") != F.col("v") + 1).count() == 0
+
+
+def test_hot_keys_are_bounded_and_both_paths_agree(spark):
+    # Made-up rows: key 0 holds half the rows, keys 1..500 share the rest.
+    rows = [(0, i) for i in range(5000)] + [(1 + i % 500, i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    hot = {r[0] for r in hot_keys(df, "k", hot_share=100).collect()}
+    assert hot == {0}
+    assert hot_keys(df, "k", hot_share=10_000).count() < 10_000
+    order = [F.asc("v")]
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    for share in (2, 100, 100_000):
+        got = number_within_groups(df, "k", order, "pos", num_partitions=5, hot_share=share)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
