@@ -123,3 +123,13 @@ def test_hot_keys_are_bounded_and_both_paths_agree(spark):
     for share in (2, 100, 100_000):
         got = number_within_groups(df, "k", order, "pos", num_partitions=5, hot_share=share)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_cluster_settings_size_shuffle_partitions():
+    from funnelkit.runtime import cluster_settings
+
+    small = cluster_settings(10 * 1024**2)
+    large = cluster_settings(100 * 1024**4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"

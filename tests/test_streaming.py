@@ -89,3 +89,17 @@ def test_daily_sessions_stream_restart_matches_batch(spark, odd, tmp_path):
         "session_date date, traffic_source_type string, sessions bigint",
     )
     assert_same_rows(current, sqlref.sql_for("streaming_daily_sessions_by_source"), odd)
+
+
+def test_csv_files_landing_as_a_stream(spark, tmp_path):
+    # Made-up pageview CSV files in the quoted dialect, arriving one by one.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    header = "website_pageview_id,created_at,website_session_id,pageview_url"
+    (landing / "a.csv").write_text(f'{header}\n1,2013-01-01 00:00:00,7,"/home"\n2,2013-01-01 00:00:05,7,/cart\n')
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    ingest.start_append(ingest.csv_text_stream(spark, str(landing)), table, checkpoint).awaitTermination()
+    (landing / "b.csv").write_text(f'{header}\n3,2013-01-02 00:00:00,8," x "\n3,2013-01-02 00:00:00,8," x "\n')
+    ingest.start_append(ingest.csv_text_stream(spark, str(landing)), table, checkpoint).awaitTermination()
+    rows = sorted(tuple(r) for r in spark.read.parquet(table).select("website_pageview_id", "pageview_url").collect())
+    assert rows == [(1, "/home"), (2, "/cart"), (3, " x "), (3, " x ")]
