@@ -1,9 +1,10 @@
 """Streaming ingest of pageview CSV lines into the typed raw pageview table.
 
 Lines arrive either as Parquet tables of (``file_name``, ``line_number``,
-``line``) or as plain CSV files landing in a folder.  The stream picks up new files, keeps the
-pageview file's data lines, parses them exactly like the batch loader
-(``sources.csv``), and appends typed rows to a Parquet table.  The file sink
+``line``) or as plain CSV files landing in a folder.  The stream picks up
+new files, keeps the pageview file's data lines, parses them exactly like
+the batch loader (``sources.csv``), and appends typed rows to a Parquet
+table.  The file sink
 records committed files in its metadata log and the checkpoint records the
 source offsets, so a restart after a stop neither loses nor repeats a line.
 A malformed line fails the stream, as it fails a batch load.
