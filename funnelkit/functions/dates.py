@@ -22,10 +22,6 @@ def date_key(ts: str | Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
-def to_date(ts: str | Column) -> Column:
-    return _col(ts).cast("date")
-
-
 def month_start(ts: str | Column) -> Column:
     """First day of the calendar month of a date or timestamp."""
     return F.trunc(_col(ts).cast("date"), "month")

@@ -105,6 +105,8 @@ def measure_column(name: str) -> Column:
     if name in RATIO_MEASURES:
         num, den, scale = RATIO_MEASURES[name]
         return round_ratio(num, den, scale).alias(name)
+    if name not in COUNT_MEASURES:
+        raise ValueError(f"unknown measure {name!r}")
     return F.col(name).cast("bigint").alias(name)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions import dates
-from funnelkit.functions.numeric import pct, round_ratio
+from funnelkit.functions.numeric import as_cents, pct, round_ratio
 from funnelkit.operators.hub import SESSION_ID
 
 MONEY = "decimal(20,2)"
@@ -29,8 +29,7 @@ def _money_sum(c: str | Column, dtype: str = MONEY) -> Column:
 
 def revenue_per_session(revenue: Column, sessions: Column) -> Column:
     """Revenue / sessions with two decimals, halves away from zero, exactly."""
-    cents = (revenue * 100).cast("decimal(38,0)")
-    return round_ratio(cents, sessions.cast("decimal(38,0)") * 100)
+    return round_ratio(as_cents(revenue), sessions.cast("decimal(38,0)") * 100)
 
 
 def monthly_revenue_profit(orders: DataFrame, refunds: DataFrame) -> DataFrame:

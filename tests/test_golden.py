@@ -181,3 +181,38 @@ def test_generic_csv_readers(spark, tmp_path):
     got_quoted = [tuple(r) for r in read_csv_quoted(spark, str(quoted), "id BIGINT, name STRING").orderBy("id").collect()]
     assert got_plain == [(1, '"a"'), (2, None)]
     assert got_quoted == [(1, 'x, "y"'), (2, None)]
+
+
+def test_hub_columns_and_channel_names(spark, shop):
+    from funnelkit.functions.classify import TRAFFIC_SOURCE_TYPES
+    from funnelkit.operators.hub import ROLLUP_COLUMNS
+
+    rollup = jobs.session_rollup(spark, shop)
+    assert tuple(rollup.columns) == ROLLUP_COLUMNS
+    assert {r.traffic_source_type for r in rollup.collect()} <= set(TRAFFIC_SOURCE_TYPES)
+
+
+def test_slice_carries_to_children(spark, shop):
+    from funnelkit.operators import slicing
+    from funnelkit.plans.jobs import _raw
+
+    rollup = jobs.session_rollup(spark, shop)
+    sliced = slicing.filter_sessions(rollup, "2012-03-01", "2012-03-31", devices=["desktop"])
+    parts = slicing.slice_star(
+        sliced,
+        _raw(spark, shop, "orders"),
+        _raw(spark, shop, "order_items"),
+        _raw(spark, shop, "website_pageviews"),
+    )
+    assert [r.website_session_id for r in parts["sessions"].collect()] == [1]
+    assert sorted(r.order_id for r in parts["orders"].collect()) == [1, 2]  # order 2 is dated April
+    assert sorted(r.order_item_id for r in parts["order_items"].collect()) == [1, 2]
+    assert parts["pageviews"].count() == 6
+
+
+def test_seasonality_wide_form(spark, shop):
+    from funnelkit.operators import reports
+
+    rollup = jobs.session_rollup(spark, shop)
+    wide = {r.traffic_source_type: r for r in reports.source_seasonality_wide(rollup).collect()}
+    assert wide["direct"]["4"] == 50.0 and wide["direct"]["3"] == 50.0 and wide["direct"]["1"] is None
