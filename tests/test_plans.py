@@ -70,3 +70,25 @@ def test_end_to_end_counts(spark, sf_small):
     assert star["FACT_PAGEVIEWS"] == data_lines["WEBSITE_PAGEVIEWS"]
     assert star["FACT_ORDERS"] == data_lines["ORDERS"]
     assert len([k for k in counts if k[0] == "report"]) == 18
+
+
+def test_rerun_after_a_stop_leaves_identical_tables(spark, sf_small, tmp_path):
+    import os
+
+    from funnelkit.plans import refresh, star
+    from funnelkit.schemas import RAW_TABLES
+    from funnelkit.sources.load import load_raw_lines
+
+    lines = spark.read.parquet(os.path.join(sf_small, "raw_file_lines.parquet"))
+    clean, resumed = str(tmp_path / "clean"), str(tmp_path / "resumed")
+    refresh.end_to_end_refresh(spark, lines, clean).collect()
+    # A first attempt that stops after the star build, then a full rerun.
+    load_raw_lines(spark, lines, os.path.join(resumed, "raw"))
+    raw = star.read_raw_tables(spark, os.path.join(resumed, "raw"), {t: t for t in RAW_TABLES})
+    star.build_star(spark, raw, os.path.join(resumed, "star")).collect()
+    refresh.end_to_end_refresh(spark, lines, resumed).collect()
+    for layer in ("raw", "star", "report", "hub"):
+        for name in sorted(os.listdir(os.path.join(clean, layer))):
+            a = spark.read.parquet(os.path.join(clean, layer, name))
+            b = spark.read.parquet(os.path.join(resumed, layer, name))
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (layer, name)
