@@ -92,3 +92,16 @@ def test_rerun_after_a_stop_leaves_identical_tables(spark, sf_small, tmp_path):
             a = spark.read.parquet(os.path.join(clean, layer, name))
             b = spark.read.parquet(os.path.join(resumed, layer, name))
             assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (layer, name)
+
+
+def test_hub_joins_reuse_the_aggregation_partitioning(spark, sf_small):
+    """Without broadcasts (large tables), the hub's joins add no exchange."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.conversion_bounce_by_source(spark, sf_small)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # sessions 1, pageviews 2 (distinct rows, then per session), orders 2, report 1
+    assert plan.count("Exchange hashpartitioning") == 6
+    assert plan.count("SortMergeJoin") == 2
