@@ -133,3 +133,14 @@ def test_cluster_settings_size_shuffle_partitions():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_a_hot_null_key_is_numbered_as_one_group(spark):
+    # Made-up rows: most rows have no key, as hits without a session id would.
+    rows = [(None, i) for i in range(2000)] + [(k, i) for k in range(1, 21) for i in range(10)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    assert [r[0] for r in hot_keys(df, "k", hot_share=10).collect()] == [None]
+    order = [F.desc("v")]
+    got = number_within_groups(df, "k", order, "pos", num_partitions=6, hot_share=10)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
