@@ -120,7 +120,13 @@ def score_sessions(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def conversion_propensity(rollup: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Fit on all sessions (as weighted feature combinations) and score each one."""
-    features = session_features(rollup)
+    """Fit on all sessions (as weighted feature combinations) and score each one.
+
+    The per-session features are checkpointed to the shared folder once:
+    training and scoring both read them, and recomputing them would redo the
+    session hub's pageview aggregation.
+    """
+    shared_dir(rollup.sparkSession)
+    features = session_features(rollup).checkpoint()
     model = fit_propensity(features, max_iter=max_iter)
     return score_sessions(model, features)
