@@ -124,6 +124,15 @@ def parse_csv_column(line: str | Column, table: str) -> Column:
 
 
 def parse_csv_lines(lines: DataFrame, table: str, line_col: str = "line") -> DataFrame:
-    """Typed raw rows from a DataFrame holding one data line per row (no header)."""
-    parsed = lines.select(parse_csv_column(line_col, table).alias("__row")).select("__row.*")
+    """Typed raw rows from a DataFrame holding one data line per row (no header).
+
+    The filter on the parsed struct keeps every line fully parsed whatever
+    the caller selects, so even a bare ``count()`` fails on a malformed line
+    instead of skipping the parser.
+    """
+    parsed = (
+        lines.select(parse_csv_column(line_col, table).alias("__row"))
+        .where(F.col("__row").isNotNull())
+        .select("__row.*")
+    )
     return _typed(parsed, table)

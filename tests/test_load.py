@@ -110,3 +110,14 @@ def test_line_table_and_files_load_identically_and_reruns_change_nothing(spark,
         a = spark.read.parquet(os.path.join(from_lines, table))
         b = spark.read.parquet(os.path.join(from_files, table))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_bare_count_still_parses_every_line(spark):
+    from funnelkit.sources.csv import parse_csv_lines
+
+    # Made-up lines: the second has one field too many.
+    lines = spark.createDataFrame(
+        [("1,2012-01-01 00:00:00,name",), ("2,2012-01-01 00:00:00,a,b",)], "line string"
+    )
+    with pytest.raises(Exception):
+        parse_csv_lines(lines, "products").count()
