@@ -100,17 +100,7 @@ def read_csv_quoted(spark: SparkSession, path: str, schema: T.StructType | str)
 
 def read_csv_file(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one upload file of ``table`` (path or glob) into typed raw rows."""
-    opts = dialect_options(table)
-    if CSV_DIALECTS[table] == "plain":
-        opts["lineSep"] = "\r\n"
-    parsed = (
-        spark.read.options(**opts)
-        .option("header", "true")
-        .option("enforceSchema", "true")
-        .schema(raw_string_struct(table))
-        .csv(path)
-    )
-    return _typed(parsed, table)
+    return _read_dialect(spark, path, raw_struct(table), CSV_DIALECTS[table])
 
 
 def parse_csv_column(line: str | Column, table: str) -> Column:
