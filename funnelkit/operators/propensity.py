@@ -10,7 +10,7 @@ feature combination that occurs, with the number of sessions with and
 without an order.  Fitting on those rows, weighted by the counts, maximises
 exactly the same likelihood as fitting on every session, but the optimiser's
 passes read a table bounded by the number of combinations instead of the
-session table.  Scoring applies the fitted pipeline to every session as a
+session table.  Scoring applies the fitted model to every session as a
 projection, with no join.  With an intercept and no regularisation the mean
 score equals the conversion share.  Nulls in a feature become their own
 category, so every session gets a score.
@@ -56,7 +56,7 @@ def session_features(rollup: DataFrame) -> DataFrame:
     )
 
 
-def propensity_pipeline(max_iter: int = 100, reg_param: float = 0.0) -> Pipeline:
+def propensity_estimator(max_iter: int = 100, reg_param: float = 0.0) -> Pipeline:
     indexed = [f"{c}__idx" for c in CATEGORICAL_FEATURES]
     encoded = [f"{c}__vec" for c in CATEGORICAL_FEATURES]
     return Pipeline(
@@ -108,7 +108,7 @@ def fit_propensity(features: DataFrame, max_iter: int = 100) -> PipelineModel:
     aggregation over all sessions.
     """
     shared_dir(features.sparkSession)
-    return propensity_pipeline(max_iter=max_iter).fit(training_cells(features).checkpoint())
+    return propensity_estimator(max_iter=max_iter).fit(training_cells(features).checkpoint())
 
 
 def score_sessions(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def test_propensity_holds_up_on_held_out_sessions(spark, sf_mid):
 def test_weighted_cells_fit_equals_fitting_every_session(spark, sf_small):
     features = propensity.session_features(jobs.session_rollup(spark, sf_small))
     by_cells = propensity.score_sessions(propensity.fit_propensity(features), features)
-    per_row = propensity.propensity_pipeline().fit(features.withColumn("weight", F.lit(1.0)))
+    per_row = propensity.propensity_estimator().fit(features.withColumn("weight", F.lit(1.0)))
     by_rows = propensity.score_sessions(per_row, features)
     diff = by_cells.join(by_rows.withColumnRenamed("p_order", "q"), "website_session_id").agg(
         F.max(F.abs(F.col("p_order") - F.col("q"))).alias("d"), F.count(F.lit(1)).alias("n")
