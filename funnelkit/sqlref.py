@@ -3,9 +3,12 @@
 Each ``plans/sql/<query>.sql`` file states in plain SQL (DuckDB dialect) what
 one query returns, over the raw tables registered as views under their
 storage names (``website_sessions``, ``website_pageviews``, ``web_orders``,
-``order_items``, ``order_item_refunds``, ``products``).  A file may start
-with ``-- uses: a, b`` to build on shared definitions such as the session hub;
-those are prepended as common table expressions.
+``order_items``, ``order_item_refunds``, ``products``, ``raw_file_lines``).
+A file may start with ``-- uses: a, b`` to build on shared definitions such as
+the session hub; those are prepended as common table expressions.  An entry
+``name=file`` defines ``name`` from ``file.sql``, so tables parsed from an
+upload can stand in for the raw tables of the same name.  Files whose name
+starts with ``_`` hold such definitions and are not queries themselves.
 """
 
 from __future__ import annotations
@@ -26,26 +29,36 @@ def _uses(text: str) -> list[str]:
     return []
 
 
+def _split_use(entry: str) -> tuple[str, str]:
+    alias, _, source = entry.partition("=")
+    return alias.strip(), (source or alias).strip()
+
+
 def _with_definitions(name: str) -> str:
     text = _text(name)
-    order: list[str] = []
+    order: list[tuple[str, str]] = []
 
-    def visit(dep: str) -> None:
-        for sub in _uses(_text(dep)):
-            visit(sub)
-        if dep not in order:
-            order.append(dep)
+    def visit(alias: str, source: str) -> None:
+        if any(a == alias for a, _ in order):
+            return
+        for entry in _uses(_text(source)):
+            visit(*_split_use(entry))
+        order.append((alias, source))
 
-    for dep in _uses(text):
-        visit(dep)
+    for entry in _uses(text):
+        visit(*_split_use(entry))
     if not order:
         return text
-    ctes = ",\n".join(f"{d} AS (\n{_strip_uses(_text(d))}\n)" for d in order)
-    body = _strip_uses(text)
+    ctes = ",\n".join(f"{a} AS (\n{_strip_uses(_text(src))}\n)" for a, src in order)
+    lines = _strip_uses(text).splitlines()
+    comments = []
+    while lines and (not lines[0].strip() or lines[0].lstrip().startswith("--")):
+        comments.append(lines.pop(0))
+    body = "\n".join(lines)
+    head = "\n".join(comments + [""]) if comments else ""
     if body.lstrip().upper().startswith("WITH "):
-        body = body.lstrip()[5:]
-        return f"WITH {ctes},\n{body}"
-    return f"WITH {ctes}\n{body}"
+        return f"{head}WITH {ctes},\n{body.lstrip()[5:]}"
+    return f"{head}WITH {ctes}\n{body}"
 
 
 def _strip_uses(text: str) -> str:
