@@ -10,8 +10,10 @@ with a tenth of all rows sends one row per task and batch.
 Results are published as a changelog: each micro-batch writes the rows whose
 aggregate changed (update mode) to its own ``epoch=<id>`` folder, replacing
 that folder if the batch is retried.  Only folders with a success marker are
-read, and the current value of a key is its row from the latest epoch.  A
-restart resumes from the checkpoint without losing or double-counting rows.
+read, and the current value of a key is its row from the latest epoch.
+``compact_changelog`` writes the current rows as a snapshot, after which
+reads start from the snapshot instead of the first epoch.  A restart resumes
+from the checkpoint without losing or double-counting rows.
 For very large state, configure the RocksDB state store provider on the
 cluster (``spark.sql.streaming.stateStore.providerClass``).
 """
@@ -65,7 +67,10 @@ def _epoch_writer(path: str):
 
 
 def start_changelog(
-    aggregated: DataFrame, changelog_path: str, checkpoint_path: str, available_now: bool = True
+    aggregated: DataFrame,
+    changelog_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Run a streaming aggregation in update mode, writing one folder per epoch."""
     writer = (
@@ -77,32 +82,78 @@ def start_changelog(
     return writer.start()
 
 
-def _committed_epoch_dirs(spark: SparkSession, changelog_path: str) -> list[str]:
+SNAPSHOT = "snapshot"
+
+
+def _committed_dirs(
+    spark: SparkSession, changelog_path: str, prefix: str
+) -> dict[int, str]:
+    """Folders ``<prefix>=<n>`` under the changelog that hold a success marker, by n."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(changelog_path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return []
-    dirs = []
+        return {}
+    found = {}
     for status in fs.listStatus(root):
         p = status.getPath()
-        if status.isDirectory() and p.getName().startswith(f"{EPOCH}=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
+        name = p.getName()
+        if (
+            status.isDirectory()
+            and name.startswith(f"{prefix}=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
         ):
-            dirs.append(p.toString())
-    return dirs
+            found[int(name.split("=", 1)[1])] = p.toString()
+    return found
+
+
+def _current_rows(log: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in keys and c != EPOCH]
+    latest: Column = F.max_by(F.struct(*values, F.col(EPOCH).alias(EPOCH)), F.col(EPOCH))
+    return log.groupBy(*keys).agg(latest.alias("__v")).select(
+        *keys, *[F.col(f"__v.{c}").alias(c) for c in [*values, EPOCH]]
+    )
+
+
+def _log_since_snapshot(spark: SparkSession, changelog_path: str) -> DataFrame | None:
+    """The newest committed snapshot and every committed epoch after it."""
+    snapshots = _committed_dirs(spark, changelog_path, SNAPSHOT)
+    epochs = _committed_dirs(spark, changelog_path, EPOCH)
+    base = max(snapshots) if snapshots else -1
+    newer = [path for n, path in sorted(epochs.items()) if n > base]
+    frames = []
+    if snapshots:
+        frames.append(spark.read.parquet(snapshots[base]))
+    if newer:
+        frames.append(spark.read.option("basePath", changelog_path).parquet(*newer))
+    if not frames:
+        return None
+    return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
 
 
 def read_current(
     spark: SparkSession, changelog_path: str, keys: list[str], schema: str
 ) -> DataFrame:
-    """The latest row of each key across all committed epochs."""
-    dirs = _committed_epoch_dirs(spark, changelog_path)
-    if not dirs:
+    """The latest row of each key: the newest snapshot plus the epochs after it."""
+    log = _log_since_snapshot(spark, changelog_path)
+    if log is None:
         return spark.createDataFrame([], schema)
-    log = spark.read.option("basePath", changelog_path).parquet(*dirs)
-    values = [c for c in log.columns if c not in keys and c != EPOCH]
-    latest: Column = F.max_by(F.struct(*values), F.col(EPOCH))
-    return log.groupBy(*keys).agg(latest.alias("__v")).select(
-        *keys, *[F.col(f"__v.{c}").alias(c) for c in values]
+    return _current_rows(log, keys).drop(EPOCH)
+
+
+def compact_changelog(spark: SparkSession, changelog_path: str, keys: list[str]) -> int | None:
+    """Write the current rows as a snapshot so later reads skip the older epochs.
+
+    The snapshot is named after the last epoch it includes; a rerun of the
+    same compaction replaces it with identical rows.  Returns that epoch, or
+    None when nothing was committed yet.
+    """
+    epochs = _committed_dirs(spark, changelog_path, EPOCH)
+    log = _log_since_snapshot(spark, changelog_path)
+    if log is None or not epochs:
+        return None
+    last = max(epochs)
+    _current_rows(log, keys).write.mode("overwrite").parquet(
+        f"{changelog_path}/{SNAPSHOT}={last}"
     )
+    return last

@@ -79,6 +79,24 @@ def test_session_rollup_stream_restart_matches_batch(spark, odd, tmp_path):
     assert_same_rows(current, sqlref.sql_for("streaming_session_rollup"), odd)
 
 
+def test_compaction_keeps_the_current_rows(spark, odd, tmp_path):
+    changelog = _stream_twice(
+        spark, os.path.join(odd, "website_pageviews.parquet"), "website_pageviews",
+        rollups.session_hit_rollup, tmp_path,
+    )
+    schema = (
+        "website_session_id bigint, pageviews bigint, first_seen timestamp_ntz, "
+        "last_seen timestamp_ntz, reached_thank_you boolean"
+    )
+    before = rollups.read_current(spark, changelog, ["website_session_id"], schema)
+    last = rollups.compact_changelog(spark, changelog, ["website_session_id"])
+    assert last is not None and os.path.isdir(os.path.join(changelog, f"snapshot={last}"))
+    after = rollups.read_current(spark, changelog, ["website_session_id"], schema)
+    assert before.count() == after.count()
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    assert_same_rows(after, sqlref.sql_for("streaming_session_rollup"), odd)
+
+
 def test_daily_sessions_stream_restart_matches_batch(spark, odd, tmp_path):
     changelog = _stream_twice(
         spark, os.path.join(odd, "website_sessions.parquet"), "website_sessions",
