@@ -60,20 +60,19 @@ def build_star(spark: SparkSession, raw: Mapping[str, DataFrame], dest: str) ->
 def star_checks(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
     """Validation results over the stored star tables (each a few rows)."""
     star = read_star_tables(spark, star_dir)
-    paths = quality.sample_session_paths(
-        star["fact_pageviews"].select(
-            "website_session_id",
-            F.col("pageview_created_at").alias("created_at"),
-            "website_pageview_id",
-            "pageview_url",
-        )
-    )
+    pageviews = star["fact_pageviews"]
+    lowest = quality.lowest_values(pageviews, "website_session_id", 3)
+    sampled = pageviews.where(F.col("website_session_id").isin(*lowest))
     return {
         "star_row_counts": quality.row_counts(star),
         "traffic_mix": quality.traffic_mix(star["fact_website_sessions"]),
-        # Hits per sampled session rather than the paths, which can be long.
-        "sample_session_paths": paths.groupBy("website_session_id").agg(
-            F.count(F.lit(1)).alias("pageviews"), F.max("page_order").alias("last_page_order")
+        # The stored page order of the sampled sessions, summarised: positions
+        # must run from 1 to the hit count with one first-page flag each.
+        "sample_session_paths": sampled.groupBy("website_session_id").agg(
+            F.count(F.lit(1)).alias("pageviews"),
+            F.min("page_order").alias("first_page_order"),
+            F.max("page_order").alias("last_page_order"),
+            F.sum("is_first_pageview").alias("first_pageview_flags"),
         ),
         "calendar_coverage": quality.calendar_coverage(star["dim_date"]),
         "conversion_summary": quality.conversion_summary(
