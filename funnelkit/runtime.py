@@ -3,8 +3,9 @@
 On a cluster the shared folder comes from the session's
 ``spark.checkpoint.dir`` setting; jobs write staged tables, stream
 checkpoints and report tables below it and never to a machine-local folder.
-Only when the setting is absent (a local session, as in tests) is a fresh
-local folder created and set on the session.
+Only when the setting is absent (a local session) is a fresh local folder
+created and set as the context's checkpoint folder; the setting itself
+cannot change on a running session and is never written.
 """
 
 from __future__ import annotations
@@ -19,15 +20,20 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local one only if unset."""
+    """The session's checkpoint folder; a fresh local one only if none is set.
+
+    ``spark.checkpoint.dir`` cannot be changed on a running session, so when
+    it is absent the context's checkpoint folder is set instead and used.
+    """
     sc = spark.sparkContext
     value = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
-    if not value:
-        value = tempfile.mkdtemp(prefix="funnelkit-")
-        spark.conf.set(CHECKPOINT_KEY, value)
+    if value:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(value)
+        return value.rstrip("/")
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(value)
-    return value.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="funnelkit-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

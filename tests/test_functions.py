@@ -144,3 +144,44 @@ def test_a_hot_null_key_is_numbered_as_one_group(spark):
     got = number_within_groups(df, "k", order, "pos", num_partitions=6, hot_share=10)
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+class _StubConf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _StubContext:
+    def __init__(self, values):
+        self.conf = _StubConf(values)
+        self.checkpoint = None
+
+    def getConf(self):
+        return self.conf
+
+    def getCheckpointDir(self):
+        return self.checkpoint
+
+    def setCheckpointDir(self, path):
+        self.checkpoint = f"file:{path}/made-by-context"
+
+
+class _StubSession:
+    def __init__(self, values):
+        self.conf = _StubConf({})
+        self.sparkContext = _StubContext(values)
+
+
+def test_shared_dir_reads_the_setting_and_never_changes_it():
+    from funnelkit.runtime import fresh_dir, shared_dir
+
+    configured = _StubSession({"spark.checkpoint.dir": "hdfs://cluster/shared/"})
+    assert shared_dir(configured) == "hdfs://cluster/shared"
+    assert fresh_dir(configured, "star").startswith("hdfs://cluster/shared/star-")
+    bare = _StubSession({})
+    first = shared_dir(bare)
+    assert first.startswith("file:") and first.endswith("made-by-context")
+    assert shared_dir(bare) == first
