@@ -58,17 +58,27 @@ def normalize_nulls(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> Dat
     return df.select(*cols)
 
 
-def apply_schema(df: DataFrame, table: str) -> DataFrame:
-    """Cast the string columns of a parsed file to the raw table's types.
+def strict_cast(name: str, data_type: T.DataType) -> Column:
+    """Cast a string column, failing on a value that does not parse.
 
-    Casts run under ANSI mode, so a malformed value raises instead of
-    becoming null.  Every column is used, which also keeps the CSV parser
-    from pruning fields and skipping its field-count check.
+    Under ANSI mode the cast itself raises; the explicit check keeps the
+    load strict when a session has ANSI mode turned off.
     """
-    typed = raw_struct(table)
-    return df.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in typed.fields]
-    )
+    raw = F.col(name)
+    if isinstance(data_type, T.StringType):
+        return raw.alias(name)
+    cast = raw.cast(data_type)
+    bad = cast.isNull()
+    if isinstance(data_type, T.IntegralType):
+        # Without ANSI mode '1.5' would be truncated to 1 rather than rejected.
+        bad = bad | ~raw.rlike(r"^\s*[+-]?[0-9]+\s*$")
+    message = F.concat(F.lit(f"cannot parse {name}: "), raw)
+    return F.when(raw.isNotNull() & bad, F.raise_error(message)).otherwise(cast).alias(name)
+
+
+def apply_schema(df: DataFrame, table: str) -> DataFrame:
+    """Cast the string columns of a parsed file to the raw table's types, strictly."""
+    return df.select(*[strict_cast(f.name, f.dataType) for f in raw_struct(table).fields])
 
 
 def _typed(parsed: DataFrame, table: str) -> DataFrame:
@@ -85,7 +95,7 @@ def _read_dialect(
         opts["lineSep"] = "\r\n"
     parsed = spark.read.options(**opts).option("header", "true").schema(strings).csv(path)
     parsed = normalize_nulls(parsed)
-    return parsed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in typed.fields])
+    return parsed.select(*[strict_cast(f.name, f.dataType) for f in typed.fields])
 
 
 def read_csv_plain(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

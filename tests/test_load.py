@@ -121,3 +121,21 @@ def test_a_bare_count_still_parses_every_line(spark):
     )
     with pytest.raises(Exception):
         parse_csv_lines(lines, "products").count()
+
+
+def test_unparsable_values_fail_also_without_ansi_mode(spark):
+    from funnelkit.sources.csv import parse_csv_lines
+
+    # Made-up lines: an id with a fraction and a month 13.
+    bad = [("1.5,2012-01-01 00:00:00,x",), ("2,2012-13-01 00:00:00,y",)]
+    good = [("3, 2012-01-01 00:00:00 ,z",)]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for line in bad:
+            lines = spark.createDataFrame([line], "line string")
+            with pytest.raises(Exception):
+                parse_csv_lines(lines, "products").collect()
+        ok = parse_csv_lines(spark.createDataFrame(good, "line string"), "products").collect()
+        assert [(r.product_id, r.product_name) for r in ok] == [(3, "z")]
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
