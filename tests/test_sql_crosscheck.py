@@ -25,3 +25,24 @@ def test_matches_its_sql_on_odd_rows(spark, odd, name):
 def test_matches_its_sql(spark, sf_small, name):
     df = getattr(jobs, name)(spark, sf_small)
     assert_same_rows(df, sqlref.sql_for(name), sf_small)
+
+
+NO_ANSI_SAMPLE = [
+    "overall_kpis",
+    "funnel_kpis",
+    "traffic_kpis",
+    "revenue_by_source",
+    "monthly_revenue_profit",
+    "product_refund_rates",
+    "fact_pageviews",
+    "load_raw_tables",
+]
+
+
+@pytest.mark.parametrize("name", NO_ANSI_SAMPLE)
+def test_matches_its_sql_without_ansi_mode(spark, odd, name):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same_rows(getattr(jobs, name)(spark, odd), sqlref.sql_for(name), odd)
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
