@@ -46,3 +46,23 @@ def test_matches_its_sql_without_ansi_mode(spark, odd, name):
         assert_same_rows(getattr(jobs, name)(spark, odd), sqlref.sql_for(name), odd)
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+ZONE_SAMPLE = [
+    "fact_website_sessions",
+    "conversion_by_hour_period",
+    "weekday_performance",
+    "daily_kpis",
+    "dim_date",
+    "load_raw_tables",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SAMPLE)
+def test_matches_its_sql_in_another_session_time_zone(spark, odd, name):
+    # Times carry no zone, so a session zone with daylight saving changes nothing.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(getattr(jobs, name)(spark, odd), sqlref.sql_for(name), odd)
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
