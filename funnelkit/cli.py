@@ -4,6 +4,7 @@
     python -m funnelkit refresh --csv-dir DIR --dest DIR  # upload as <table>.csv files
     python -m funnelkit star --raw DIR --dest DIR         # star schema from raw tables
     python -m funnelkit job NAME --data DIR [--out PATH]  # one named job
+    python -m funnelkit compact --changelog DIR --keys K  # snapshot a stream's results
     python -m funnelkit list                              # names of the jobs
 
 Spark settings (master, memory, ``spark.checkpoint.dir``) come from
@@ -20,6 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from funnelkit.plans import jobs, refresh, star
+from funnelkit.streaming import rollups
 
 
 def job_names() -> list[str]:
@@ -49,6 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     j.add_argument("--data", required=True, help="folder holding the raw tables")
     j.add_argument("--out", help="write the result here as Parquet (replaced)")
     j.add_argument("--rows", type=int, default=20, help="rows to print without --out")
+    c = sub.add_parser("compact", help="snapshot the current rows of a streaming changelog")
+    c.add_argument("--changelog", required=True, help="folder of the stream's epoch folders")
+    c.add_argument("--keys", required=True, help="comma-separated key columns of the rows")
     sub.add_parser("list", help="print the job names")
     return parser
 
@@ -65,6 +70,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         else:
             result = refresh.end_to_end_refresh_from_files(spark, args.csv_dir, args.dest)
         result.show(100, truncate=False)
+    elif args.command == "compact":
+        keys = [k.strip() for k in args.keys.split(",") if k.strip()]
+        print(rollups.compact_changelog(spark, args.changelog, keys))
     elif args.command == "star":
         raw = star.read_raw_tables(spark, args.raw)
         star.build_star(spark, raw, args.dest).show(truncate=False)

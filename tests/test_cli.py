@@ -25,3 +25,16 @@ def test_refresh_from_lines(spark, sf_small, tmp_path, capsys):
     assert cli.main(["refresh", "--lines", lines, "--dest", dest], spark=spark) == 0
     assert "FACT_PAGEVIEWS" in capsys.readouterr().out
     assert spark.read.parquet(os.path.join(dest, "report", "funnel")).count() == 6
+
+
+def test_compact_a_changelog(spark, tmp_path, capsys):
+    from funnelkit.streaming import rollups
+
+    # Made-up changelog: two epochs, the second updates key 1.
+    changelog = str(tmp_path / "changelog")
+    spark.createDataFrame([(1, 5), (2, 7)], "k long, n long").write.parquet(f"{changelog}/epoch=0")
+    spark.createDataFrame([(1, 6)], "k long, n long").write.parquet(f"{changelog}/epoch=1")
+    assert cli.main(["compact", "--changelog", changelog, "--keys", "k"], spark=spark) == 0
+    assert capsys.readouterr().out.strip().endswith("1")
+    rows = rollups.read_current(spark, changelog, ["k"], "k long, n long").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 6), (2, 7)]
