@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm.contamination import contained_items
+from funnelkit.llm.language import identify_language
+from funnelkit.llm.licences import find_licences
 from funnelkit.llm.near_duplicates import near_duplicates
+from funnelkit.llm.neighbours import nearest_neighbours
 from funnelkit.llm.packing import pack_documents
 from funnelkit.llm.pseudonyms import pseudonymize
 from funnelkit.llm.quality import score_quality
+from funnelkit.llm.secrets import find_secrets
 from funnelkit.llm.storage import table
 
 #: Spark setting with the secret that pseudonyms depend on; set your own to keep them private.
@@ -45,3 +49,23 @@ def document_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents tokenised and packed into training sequences."""
     return pack_documents(table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, by known form and by randomness."""
+    return find_secrets(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    return identify_language(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return find_licences(table(spark, data_dir, "documents"))
