@@ -13,6 +13,7 @@ from funnelkit.llm.neighbours import nearest_neighbours
 from funnelkit.llm.packing import pack_documents
 from funnelkit.llm.pseudonyms import pseudonymize
 from funnelkit.llm.quality import score_quality
+from funnelkit.llm.repeats import remove_repeats
 from funnelkit.llm.secrets import find_secrets
 from funnelkit.llm.storage import table
 
@@ -69,3 +70,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return find_licences(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier in the corpus."""
+    return remove_repeats(table(spark, data_dir, "documents")).drop("kept")

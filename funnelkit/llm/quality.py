@@ -111,7 +111,7 @@ def fit(texts: list[str], labels: np.ndarray, vocabulary: int = 5000, dim: int =
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> Model | None:
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> Model | None:
     """Fit on at most ``sample_rows`` labelled documents that are not held out.
 
     The sample takes the smallest hashes of the ids.  Without labelled
@@ -126,7 +126,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> Model
     return fit([r["text"] or "" for r in found], y) if len(set(y.tolist())) == 2 else None
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample_rows: int = 6000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample_rows: int = 3000) -> DataFrame:
     """``docs`` with ``held_out``, ``score`` and ``predicted`` for each row.
 
     ``score`` is the probability of label 1, ``predicted`` whether it reaches
