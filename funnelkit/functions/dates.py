@@ -50,3 +50,20 @@ def day_name(d: str | Column) -> Column:
 def month_name(d: str | Column) -> Column:
     """Three-letter English month (Jan ... Dec)."""
     return F.monthname(_col(d))
+
+
+def seconds_between(start: str, end: str) -> Column:
+    """Whole seconds from an earlier to a later time without zone, by the clock on the wall."""
+    span = F.col(end) - F.col(start)
+    units = {"DAY": 86_400, "HOUR": 3_600, "MINUTE": 60}
+    seconds = F.floor(F.extract(F.lit("SECOND"), span))
+    for unit, size in units.items():
+        seconds = seconds + F.extract(F.lit(unit), span) * size
+    return seconds.cast("bigint")
+
+
+def second_number(ts: str | Column) -> Column:
+    """Seconds since 1970 by the clock on the wall; it grows with the time and is null for null."""
+    t = _col(ts)
+    days = F.unix_date(t.cast("date")).cast("bigint")
+    return days * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60 + F.second(t)

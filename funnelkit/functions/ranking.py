@@ -4,31 +4,12 @@
 to one task.  Clickstreams have such keys: a crawler session can hold a tenth
 of all pageviews, and one task would then sort a tenth of the table alone.
 
-``number_within_groups`` first finds the hot keys: those holding more than
-``1 / hot_share`` of all rows.  By construction there are fewer than
-``hot_share`` of them, so the list is broadcast with a proven size bound.
-
-* Every other key holds at most ``1 / hot_share`` of the rows, so the plain
-  window is safe for them: one hash shuffle, no task overloaded.
-* Rows of hot keys are numbered in three balanced steps:
-
-  1. Range-partition and sort by ``(key, order...)``.  Range boundaries come
-     from a sample of the full sort key, so a hot key is split over several
-     partitions while each partition holds contiguous runs of keys.
-  2. Tag each row with ``monotonically_increasing_id()``: within a partition
-     the ids are consecutive in sorted order and the high bits name the
-     partition.
-  3. Aggregate one row per (key, partition) run with its size and first id,
-     turn the sizes into offsets with a window over the runs of a key (at most
-     one row per partition), and join the offsets back.  Fewer than
-     ``hot_share`` keys times the partition count: broadcast.
-
-  The number of a row is ``offset + (id - first id of its run) + 1``.  Rows
-  with equal sort keys may swap positions, as with ``row_number``; run sizes
-  and first ids do not depend on that order, so a recomputed task (after a
-  lost executor) still yields a consistent numbering.
-
-Each row is shuffled once, by hash or by range.
+``number_within_groups`` splits the keys of more than ``row_limit`` rows by a
+value of the row itself, a coarse step of the sort order such as the second of
+a time.  Rows are numbered within (key, step), and the number of rows in the
+key's earlier steps is added.  Every part depends on row values alone, so it
+does not matter how Spark deals the rows to partitions or repeats a task.
+Keys of fewer rows take the plain window.
 """
 
 from __future__ import annotations
@@ -36,25 +17,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_SHARE = 1000
+#: Rows of one key that a task may number alone.
+ROW_LIMIT = 1_000_000
 
-_POS = "__fk_pos"
-_PART = "__fk_part"
-_RUN_FIRST = "__fk_run_first"
-_RUN_SIZE = "__fk_run_size"
-_BEFORE = "__fk_before"
 _HOT_KEY = "__fk_hot_key"
+_STEP = "__fk_step"
+_STEP_KEY = "__fk_step_key"
+_BEFORE = "__fk_before"
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: int = HOT_SHARE) -> DataFrame:
-    """Keys holding more than ``1 / hot_share`` of all rows (fewer than ``hot_share``).
-
-    Group sizes are counted with a map-side partial step; the total is a
-    scalar subquery over those sizes, so nothing is collected to the driver.
-    """
+def hot_keys(df: DataFrame, key: str, row_limit: int = ROW_LIMIT) -> DataFrame:
+    """Keys of more than ``row_limit`` rows, counted with a map-side partial step."""
     sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("__fk_n"))
-    total = sizes.agg(F.sum("__fk_n")).scalar()
-    return sizes.where(F.col("__fk_n") * hot_share > total).select(F.col(key).alias(_HOT_KEY))
+    return sizes.where(F.col("__fk_n") > row_limit).select(F.col(key).alias(_HOT_KEY))
 
 
 def number_within_groups(
@@ -62,73 +37,38 @@ def number_within_groups(
     key: str,
     order: list[Column],
     name: str,
-    num_partitions: int | None = None,
-    hot_share: int = HOT_SHARE,
+    step: Column,
+    row_limit: int = ROW_LIMIT,
 ) -> DataFrame:
     """Add ``name`` = 1-based position of each row within its ``key`` group.
 
     ``order`` gives the sort order inside a group, with explicit null
-    placement (for example ``F.asc_nulls_last("created_at")``).  Null keys
-    form one group, like ``PARTITION BY`` does.
+    placement (for example ``F.asc_nulls_last("created_at")``).  ``step`` must
+    not decrease along that order, with nulls last.  Null keys form one group,
+    like ``PARTITION BY`` does.
     """
-    # Fewer than hot_share keys by construction: a bounded broadcast.
-    hot = F.broadcast(hot_keys(df, key, hot_share))
+    # At most one key per row_limit rows: 16 MB of keys for 10**12 rows.
+    hot = F.broadcast(hot_keys(df, key, row_limit))
     is_hot = df[key].eqNullSafe(F.col(_HOT_KEY))
     ordinary = df.join(hot, is_hot, "left_anti")
     numbered = ordinary.withColumn(
         name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("int")
     )
-    heavy = df.join(hot, is_hot, "left_semi")
-    ranked = number_by_ranges(heavy, key, order, name, num_partitions, few_keys=True)
-    return numbered.unionByName(ranked)
-
-
-def number_by_ranges(
-    df: DataFrame,
-    key: str,
-    order: list[Column],
-    name: str,
-    num_partitions: int | None = None,
-    few_keys: bool = False,
-) -> DataFrame:
-    """Row numbers within groups via range partitioning (see the module docstring).
-
-    The offsets table has one row per (key, partition) run.  With
-    ``few_keys`` (the rows of a bounded set of hot keys) it is broadcast back;
-    otherwise Spark chooses the join by size.
-    """
-    sort_key = [F.asc_nulls_first(key), *order]
-    ranged = (
-        df.repartitionByRange(num_partitions, *sort_key)
-        if num_partitions
-        else df.repartitionByRange(*sort_key)
+    heavy = df.join(hot, is_hot, "left_semi").withColumn(_STEP, step)
+    steps = heavy.groupBy(F.col(key).alias(_HOT_KEY), F.col(_STEP).alias(_STEP_KEY)).count()
+    earlier = (
+        Window.partitionBy(_HOT_KEY)
+        .orderBy(F.asc_nulls_last(_STEP_KEY))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    tagged = (
-        ranged.sortWithinPartitions(*sort_key)
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .withColumn(_PART, F.shiftright(F.col(_POS), 33))
+    before = steps.select(
+        _HOT_KEY, _STEP_KEY, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(_BEFORE)
     )
-    runs = tagged.groupBy(key, _PART).agg(
-        F.min(_POS).alias(_RUN_FIRST), F.count(F.lit(1)).alias(_RUN_SIZE)
-    )
-    earlier = Window.partitionBy(key).orderBy(_PART).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = runs.select(
-        F.col(key).alias("__fk_key"),
-        F.col(_PART).alias("__fk_run_part"),
-        _RUN_FIRST,
-        F.coalesce(F.sum(_RUN_SIZE).over(earlier), F.lit(0)).alias(_BEFORE),
-    )
-    joined = tagged.join(
-        F.broadcast(offsets) if few_keys else offsets,
-        on=[
-            tagged[key].eqNullSafe(offsets["__fk_key"]),
-            tagged[_PART] == offsets["__fk_run_part"],
-        ],
-        how="inner",
-    )
-    position = (F.col(_BEFORE) + (F.col(_POS) - F.col(_RUN_FIRST)) + 1).cast("int")
-    return joined.withColumn(name, position).drop(
-        _POS, _PART, "__fk_key", "__fk_run_part", _RUN_FIRST, _BEFORE
+    within = F.row_number().over(Window.partitionBy(key, _STEP).orderBy(*order))
+    ranked = (
+        heavy.withColumn(name, within)
+        .join(before, F.col(key).eqNullSafe(F.col(_HOT_KEY)) & F.col(_STEP).eqNullSafe(F.col(_STEP_KEY)))
+        .withColumn(name, (F.col(name) + F.col(_BEFORE)).cast("int"))
+        .drop(_HOT_KEY, _STEP, _STEP_KEY, _BEFORE)
     )
+    return numbered.unionByName(ranked)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions import classify, dates
-from funnelkit.functions.ranking import number_within_groups
+from funnelkit.functions.ranking import ROW_LIMIT, number_within_groups
 
 
 def fact_website_sessions(sessions: DataFrame) -> DataFrame:
@@ -47,7 +47,20 @@ def pageview_order() -> list:
     ]
 
 
-def fact_pageviews(pageviews: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def pageview_attributes(pageviews: DataFrame, *more: str) -> DataFrame:
+    """Pageviews with date key and page type, and any ``more`` columns as they are."""
+    return pageviews.select(
+        "website_pageview_id",
+        "website_session_id",
+        dates.date_key("created_at").alias("pageview_date_key"),
+        F.col("created_at").alias("pageview_created_at"),
+        "pageview_url",
+        classify.page_type("pageview_url").alias("page_type"),
+        *more,
+    )
+
+
+def fact_pageviews(pageviews: DataFrame, row_limit: int = ROW_LIMIT) -> DataFrame:
     """Pageviews with date key, page type, position in the session and first-page flag."""
     numbered = number_within_groups(
         pageviews.select(
@@ -56,17 +69,11 @@ def fact_pageviews(pageviews: DataFrame, num_partitions: int | None = None) -> D
         key="website_session_id",
         order=pageview_order(),
         name="page_order",
-        num_partitions=num_partitions,
+        step=dates.second_number("created_at"),
+        row_limit=row_limit,
     )
-    return numbered.select(
-        "website_pageview_id",
-        "website_session_id",
-        dates.date_key("created_at").alias("pageview_date_key"),
-        F.col("created_at").alias("pageview_created_at"),
-        "pageview_url",
-        classify.page_type("pageview_url").alias("page_type"),
-        "page_order",
-        (F.col("page_order") == 1).cast("int").alias("is_first_pageview"),
+    return pageview_attributes(numbered, "page_order").withColumn(
+        "is_first_pageview", (F.col("page_order") == 1).cast("int")
     )
 
 

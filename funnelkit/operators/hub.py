@@ -174,9 +174,7 @@ def session_rollup(
     ]
     out = [F.col(c) for c in cols]
     if pageviews is not None:
-        duration = F.coalesce(
-            F.timestamp_diff("SECOND", F.col("__first_hit"), F.col("__last_hit")), F.lit(0)
-        )
+        duration = F.coalesce(dates.seconds_between("__first_hit", "__last_hit"), F.lit(0))
         out += [
             F.coalesce("pageviews", F.lit(0)).cast("bigint").alias("pageviews"),
             duration.cast("bigint").alias("duration_seconds"),

@@ -10,12 +10,14 @@ more rows, not surplus rows, and nulls form one key value.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions import dates
 from funnelkit.functions.numeric import pct
+from funnelkit.operators import dimensions
 from funnelkit.operators.facts import fact_pageviews
 
 # check name -> (table, key column); names use an em dash.
@@ -246,3 +248,52 @@ def sample_session_paths(pageviews: DataFrame, n: int = 3) -> DataFrame:
         .select("website_session_id", "pageview_url", "page_order", "is_first_pageview")
         .orderBy("website_session_id", "page_order")
     )
+
+
+def lookup_coverage(
+    spark: SparkSession, facts: dict[str, DataFrame], rollup: DataFrame
+) -> DataFrame:
+    """Per lookup key: rows looked at, null keys, and rows whose value the lookup lacks.
+
+    Each fact is reduced to one row per value before it meets the lookup.
+    """
+    calendar = dimensions.dim_date(spark).select("date_key")
+    pages = facts["fact_pageviews"]
+    checks = [
+        ("DIM_DATE", key, facts[fact].select(key), calendar)
+        for key, fact in (
+            ("session_date_key", "fact_website_sessions"),
+            ("pageview_date_key", "fact_pageviews"),
+            ("order_date_key", "fact_orders"),
+            ("order_item_date_key", "fact_order_items"),
+            ("refund_date_key", "fact_refunds"),
+        )
+    ]
+    sessions = facts["fact_website_sessions"]
+    checks += [
+        ("DIM_HOUR", "session_hour", sessions.select("session_hour"), dimensions.dim_hour(spark).select("hour")),
+        (
+            "SESSION_LEGEND",
+            "is_repeat_session",
+            sessions.select("is_repeat_session"),
+            dimensions.session_legend(spark).select("is_repeat_session"),
+        ),
+        ("FUNNEL_STAGES", "page_type", pages.select("page_type"), dimensions.funnel_stages(spark).select("page_type")),
+        ("LANDER_STAGES", "entry_url", rollup.select("entry_url"), dimensions.lander_stages(spark).select("pageview_url")),
+    ]
+    parts = []
+    for lookup, key, values, known in checks:
+        counted = values.toDF("value").groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        held = F.broadcast(known.toDF("held").distinct())
+        missing = F.col("value").isNotNull() & F.col("held").isNull()
+        parts.append(
+            counted.join(held, F.col("value") == F.col("held"), "left").agg(
+                F.lit(lookup).alias("lookup_name"),
+                F.lit(key).alias("key_name"),
+                F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
+                F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("missing_rows"),
+                F.count_if(missing).alias("missing_values"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

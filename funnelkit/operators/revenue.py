@@ -66,8 +66,9 @@ def monthly_revenue_profit(orders: DataFrame, refunds: DataFrame) -> DataFrame:
 
 
 def distinct_products(products: DataFrame) -> DataFrame:
-    """Product id and name, identical product rows once."""
-    return products.distinct().select("product_id", "product_name")
+    """One row per product id; of several names, the first by code point."""
+    known = products.where(F.col("product_id").isNotNull())
+    return known.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
 
 
 def product_refund_rates(items: DataFrame, refunds: DataFrame, products: DataFrame) -> DataFrame:
@@ -82,20 +83,15 @@ def product_refund_rates(items: DataFrame, refunds: DataFrame, products: DataFra
         refunds.distinct()
         .where(F.col("order_item_id").isNotNull())
         .groupBy("order_item_id")
-        .agg(F.sum("refund_amount_usd").alias("__refund"))
+        .agg(F.sum("refund_amount_usd").alias("__refund"), F.count(F.lit(1)).alias("__refund_rows"))
     )
     per_item = sold.join(refunded, "order_item_id", "left")
     per_product = per_item.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("items_sold"),
-        F.count("__refund").alias("items_refunded"),
+        F.count("__refund_rows").alias("items_refunded"),
         _money_sum("__refund").alias("refund_usd"),
     )
-    names = (
-        products.distinct()
-        .where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.min("product_name").alias("product_name"))
-    )
+    names = distinct_products(products)
     return (
         product_ids.join(per_product, "product_id", "left")
         .join(names, "product_id", "left")
@@ -184,3 +180,34 @@ def first_touch_revenue_by_source(rollup: DataFrame, orders: DataFrame) -> DataF
         F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         F.coalesce("revenue_usd", _zero(MONEY)).alias("revenue_usd"),
     )
+
+
+def product_cross_sell(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per primary product and other product: the share of its orders that hold the other too."""
+    lines = items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    primary = (
+        lines.where(F.col("is_primary_item") == 1)
+        .select("order_id", F.col("product_id").alias("primary_product_id"))
+        .distinct()
+    )
+    others = lines.select("order_id", F.col("product_id").alias("other_product_id")).distinct()
+    totals = primary.groupBy("primary_product_id").agg(F.count(F.lit(1)).alias("primary_orders"))
+    pairs = (
+        primary.join(others, "order_id")
+        .where(F.col("primary_product_id") != F.col("other_product_id"))
+        .groupBy("primary_product_id", "other_product_id")
+        .agg(F.count(F.lit(1)).alias("orders_with_other"))
+    )
+    names = distinct_products(products)
+    result = pairs.join(totals, "primary_product_id")
+    for side in ("primary", "other"):
+        result = result.join(names.toDF(f"{side}_product_id", f"{side}_product_name"), f"{side}_product_id", "left")
+    return result.select(
+        "primary_product_id",
+        "primary_product_name",
+        "other_product_id",
+        "other_product_name",
+        "primary_orders",
+        "orders_with_other",
+        pct("orders_with_other", "primary_orders").alias("share_pct"),
+    )

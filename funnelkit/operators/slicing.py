@@ -57,6 +57,22 @@ def slice_orders(orders: DataFrame, sliced_sessions: DataFrame) -> DataFrame:
     )
 
 
+def slice_order_items(
+    items: DataFrame, orders: DataFrame, sliced_sessions: DataFrame
+) -> DataFrame:
+    """Raw order lines of the sliced sessions' orders (repeats kept), for drill-through."""
+    known = orders.join(sliced_sessions.select(SESSION_ID), SESSION_ID, "left_semi")
+    return items.join(known.select("order_id"), "order_id", "left_semi").select(
+        "order_item_id",
+        "order_id",
+        "product_id",
+        "is_primary_item",
+        F.col("created_at").alias("order_item_created_at"),
+        F.col("price_usd").alias("item_revenue_usd"),
+        profit("price_usd", "cogs_usd").alias("item_profit_usd"),
+    )
+
+
 def session_pageviews(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
     """Pageviews of the given sessions, each pageview row once."""
     return pageviews.join(sessions.select(SESSION_ID), SESSION_ID, "left_semi")

@@ -4,8 +4,9 @@ Each job takes a ``SparkSession`` and the folder holding the raw tables
 (``website_sessions``, ``website_pageviews``, ``web_orders``,
 ``order_items``, ``order_item_refunds``, ``products`` and, for loads,
 ``raw_file_lines``) and returns a DataFrame.  Jobs that store tables write
-them to a fresh folder below the session's shared checkpoint folder and
-return what they stored.  Nothing here collects rows to the driver.
+them to ``dest``, by default a folder of their own below the session's shared
+checkpoint folder, and return what they stored; run again, they replace their
+tables, and streams resume where they stopped.  Nothing here collects rows to the driver.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from funnelkit.operators import (
     slicing,
 )
 from funnelkit.plans import refresh, star
-from funnelkit.runtime import fresh_dir, join
+from funnelkit.runtime import job_dir, join
 from funnelkit.schemas import DEFAULT_STORAGE_NAMES, RAW_TABLES, raw_columns, raw_struct
 from funnelkit.sources.load import load_raw_lines
 from funnelkit.sources.tables import read_raw, read_table, table_path
@@ -65,10 +66,12 @@ def _hub(
 # --- loading and raw checks -------------------------------------------------
 
 
-def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_raw_tables(
+    spark: SparkSession, data_dir: str, dest: str | None = None
+) -> DataFrame:
     """Load the upload held in raw_file_lines into fresh typed raw tables; row count per table."""
     lines = read_table(spark, data_dir, LINES_TABLE)
-    return load_raw_lines(spark, lines, fresh_dir(spark, "raw"))
+    return load_raw_lines(spark, lines, dest or job_dir(spark, "raw", data_dir))
 
 
 def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,23 +110,42 @@ def raw_preview_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.preview(sessions, 5, order_by=raw_columns("website_sessions"))
 
 
-def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def end_to_end_refresh(
+    spark: SparkSession, data_dir: str, dest: str | None = None
+) -> DataFrame:
     """Load, check, build the star schema and reports; row count of every stored table."""
     lines = read_table(spark, data_dir, LINES_TABLE)
-    return refresh.end_to_end_refresh(spark, lines, fresh_dir(spark, "refresh"))
+    return refresh.end_to_end_refresh(spark, lines, dest or job_dir(spark, "refresh", data_dir))
+
+
+def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose date, hour, flag, page type or landing path a lookup does not hold."""
+    tables = _raw_tables(spark, data_dir)
+    star_facts = {
+        "fact_website_sessions": facts.fact_website_sessions(tables["website_sessions"]),
+        "fact_pageviews": facts.pageview_attributes(tables["website_pageviews"]),
+        "fact_orders": facts.fact_orders(tables["orders"]),
+        "fact_order_items": facts.fact_order_items(tables["order_items"]),
+        "fact_refunds": facts.fact_refunds(tables["order_item_refunds"]),
+    }
+    return quality.lookup_coverage(spark, star_facts, _hub(spark, data_dir, orders=False))
 
 
 # --- star schema --------------------------------------------------------------
 
 
-def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_star_schema(
+    spark: SparkSession, data_dir: str, dest: str | None = None
+) -> DataFrame:
     """Build and store the seven star tables; their row counts."""
-    return star.build_star(spark, _raw_tables(spark, data_dir), fresh_dir(spark, "star"))
+    return star.build_star(spark, _raw_tables(spark, data_dir), dest or job_dir(spark, "star", data_dir))
 
 
-def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_row_counts(
+    spark: SparkSession, data_dir: str, dest: str | None = None
+) -> DataFrame:
     """Build the star tables and count what was stored, to compare with the raw counts."""
-    dest = fresh_dir(spark, "star")
+    dest = dest or job_dir(spark, "star", data_dir)
     star.build_star(spark, _raw_tables(spark, data_dir), dest)
     return star.star_row_counts(spark, dest)
 
@@ -264,6 +286,30 @@ def slice_drillthrough_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return slicing.slice_orders(_raw(spark, data_dir, "orders"), sliced)
 
 
+def slice_drillthrough_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pageviews of the sliced sessions, following their session's date."""
+    pages = slicing.session_pageviews(
+        sessions_in_slice(spark, data_dir), fact_pageviews(spark, data_dir)
+    )
+    return pages.select(
+        "website_pageview_id",
+        "website_session_id",
+        "pageview_created_at",
+        "pageview_url",
+        "page_type",
+        "page_order",
+    )
+
+
+def slice_drillthrough_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines of the sliced sessions' orders, following their session's date."""
+    return slicing.slice_order_items(
+        _raw(spark, data_dir, "order_items"),
+        _raw(spark, data_dir, "orders"),
+        sessions_in_slice(spark, data_dir),
+    )
+
+
 def session_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders of known sessions with the session's date and channel."""
     sessions = _hub(spark, data_dir, pageviews=False, orders=False)
@@ -376,9 +422,11 @@ pageviews_by_outcome = _report("pageviews_by_outcome")
 conversion_source_device = _report("conversion_source_device")
 
 
-def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_dashboard_tables(
+    spark: SparkSession, data_dir: str, dest: str | None = None
+) -> DataFrame:
     """Store the hub and the eighteen dashboard tables; rows per report."""
-    dest = fresh_dir(spark, "dashboard")
+    dest = dest or job_dir(spark, "dashboard", data_dir)
     hub_table = refresh.store_session_rollup(spark, _raw_tables(spark, data_dir), join(dest, "hub"))
     return refresh.refresh_dashboard_tables(spark, hub_table, join(dest, "report"))
 
@@ -402,6 +450,13 @@ def product_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each primary product, the share of its orders that hold each other product."""
+    return revenue.product_cross_sell(
+        _raw(spark, data_dir, "order_items"), _raw(spark, data_dir, "products")
+    )
+
+
 def revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, orders, revenue and revenue per session per channel."""
     return revenue.revenue_by_source(
@@ -444,11 +499,13 @@ def _table_glob(spark: SparkSession, data_dir: str, table: str) -> tuple[str, st
     return path, "*.parquet"
 
 
-def streaming_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_raw_ingest(
+    spark: SparkSession, data_dir: str, dest: str | None = None
+) -> DataFrame:
     """Stream pageview CSV lines into the typed raw pageview table."""
     folder, glob = _table_glob(spark, data_dir, LINES_TABLE)
     lines = ingest.line_file_stream(spark, folder, glob)
-    work = fresh_dir(spark, "pageview-ingest")
+    work = dest or job_dir(spark, "pageview-ingest", data_dir)
     query = ingest.start_pageview_ingest(lines, join(work, "table"), join(work, "checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(join(work, "table"))
@@ -459,14 +516,17 @@ def _stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return (
         spark.readStream.schema(raw_struct(table))
         .option("pathGlobFilter", glob)
+        .option("maxBytesPerTrigger", ingest.BATCH_BYTES)
         .parquet(folder)
     )
 
 
-def streaming_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_session_rollup(
+    spark: SparkSession, data_dir: str, dest: str | None = None
+) -> DataFrame:
     """Per-session hits, first and last hit and thank-you flag, from a stream."""
     stream = _stream_table(spark, data_dir, "website_pageviews")
-    work = fresh_dir(spark, "session-rollup-stream")
+    work = dest or job_dir(spark, "session-rollup-stream", data_dir)
     query = rollups.start_changelog(
         rollups.session_hit_rollup(stream), join(work, "changelog"), join(work, "checkpoint")
     )
@@ -480,10 +540,12 @@ def streaming_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def streaming_daily_sessions_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_daily_sessions_by_source(
+    spark: SparkSession, data_dir: str, dest: str | None = None
+) -> DataFrame:
     """Distinct sessions per day and channel, from a stream."""
     stream = _stream_table(spark, data_dir, "website_sessions")
-    work = fresh_dir(spark, "daily-sessions-stream")
+    work = dest or job_dir(spark, "daily-sessions-stream", data_dir)
     query = rollups.start_changelog(
         rollups.daily_sessions_by_source(stream), join(work, "changelog"), join(work, "checkpoint")
     )

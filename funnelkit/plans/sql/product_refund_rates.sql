@@ -5,11 +5,11 @@ sold AS (
     WHERE product_id IS NOT NULL AND order_item_id IS NOT NULL
 ),
 refund_per_item AS (
-    SELECT order_item_id, sum(refund_amount_usd) AS refund
+    SELECT order_item_id, sum(refund_amount_usd) AS refund, count(*) AS refund_rows
     FROM refunds WHERE order_item_id IS NOT NULL GROUP BY 1
 ),
 per_product AS (
-    SELECT s.product_id, count(*) AS items_sold, count(r.refund) AS items_refunded,
+    SELECT s.product_id, count(*) AS items_sold, count(r.refund_rows) AS items_refunded,
            sum(r.refund) AS refund_usd
     FROM sold s LEFT JOIN refund_per_item r USING (order_item_id)
     GROUP BY 1

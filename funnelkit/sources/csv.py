@@ -72,6 +72,9 @@ def strict_cast(name: str, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.IntegralType):
         # Without ANSI mode '1.5' would be truncated to 1 rather than rejected.
         bad = bad | ~raw.rlike(r"^\s*[+-]?[0-9]+\s*$")
+    if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
+        # The cast alone would take '2012' for the first of January.
+        bad = bad | ~raw.rlike(r"^\s*\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\s*$")
     message = F.concat(F.lit(f"cannot parse {name}: "), raw)
     return F.when(raw.isNotNull() & bad, F.raise_error(message)).otherwise(cast).alias(name)
 

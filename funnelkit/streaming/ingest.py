@@ -14,15 +14,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from funnelkit.schemas import raw_columns
 from funnelkit.sources.csv import parse_csv_lines
 from funnelkit.sources.load import raw_lines_table
 
+#: Input that one micro-batch of a table stream takes, so that a backlog saves its progress.
+BATCH_BYTES = 16 * 1024**3
+
 LINES_SCHEMA = "file_name string, line_number bigint, line string"
 
 
+def _bounded(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
+    """Limit each micro-batch by files, or else by bytes."""
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
 def line_file_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -31,9 +41,7 @@ def line_file_stream(
 ) -> DataFrame:
     """A stream of line rows from Parquet files arriving in ``landing_dir``."""
     reader = spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return _bounded(reader, max_files_per_trigger).parquet(landing_dir)
 
 
 def csv_text_stream(
@@ -49,9 +57,7 @@ def csv_text_stream(
     types differ) and dropped, and the rest is parsed by the table's dialect.
     """
     reader = spark.readStream.option("pathGlobFilter", "*.csv")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.text(landing_dir)
+    lines = _bounded(reader, max_files_per_trigger).text(landing_dir)
     header = ",".join(raw_columns(table))
     data = lines.where(F.regexp_replace("value", "\r$", "") != header)
     return parse_csv_lines(data.withColumnRenamed("value", "line"), table)

@@ -31,15 +31,21 @@ EPOCH = "epoch"
 
 def session_hit_rollup(pageviews: DataFrame) -> DataFrame:
     """Per session: distinct hits, first and last hit time, thank-you page reached."""
-    hits = pageviews.where(F.col("website_session_id").isNotNull()).dropDuplicates(
-        ["website_pageview_id", "created_at", "website_session_id", "pageview_url"]
-    )
     thank_you = F.coalesce(F.col("pageview_url").contains("thank-you"), F.lit(False))
+    known = pageviews.where(F.col("website_session_id").isNotNull())
+    # The state holds a digest of each address, which can be thousands of characters long.
+    hits = known.select(
+        "website_pageview_id",
+        "created_at",
+        "website_session_id",
+        F.unhex(F.sha2("pageview_url", 256)).alias("url_digest"),
+        thank_you.alias("thank_you"),
+    ).dropDuplicates(["website_pageview_id", "created_at", "website_session_id", "url_digest"])
     return hits.groupBy("website_session_id").agg(
         F.count(F.lit(1)).alias("pageviews"),
         F.min("created_at").alias("first_seen"),
         F.max("created_at").alias("last_seen"),
-        F.bool_or(thank_you).alias("reached_thank_you"),
+        F.bool_or("thank_you").alias("reached_thank_you"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions import classify, numeric
+from funnelkit.functions.dates import second_number
 from funnelkit.functions.ranking import hot_keys, number_within_groups
 
 
@@ -93,7 +94,7 @@ def test_number_within_groups_matches_row_number_with_a_hot_key(spark):
     rows += [(None, base, 5, "/x"), (None, None, 6, "/y"), (3, None, None, "/z"), (3, None, 7, None)]
     df = spark.createDataFrame(rows, "k long, t timestamp_ntz, id long, url string")
     order = [F.asc_nulls_last("t"), F.asc_nulls_first("id"), F.asc_nulls_last("url")]
-    got = number_within_groups(df, "k", order, "pos", num_partitions=7)
+    got = number_within_groups(df, "k", order, "pos", step=second_number("t"), row_limit=1000)
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     assert got.count() == want.count() == len(rows)
     assert sorted(map(tuple, got.select("k", "id", "url", "pos").collect()), key=str) == sorted(
@@ -101,27 +102,30 @@ def test_number_within_groups_matches_row_number_with_a_hot_key(spark):
     )
 
 
-def test_number_within_groups_spreads_the_hot_key_over_partitions(spark):
-    df = spark.range(20_000).select(F.lit(1).alias("k"), F.col("id").alias("v"))
-    ranged = df.repartitionByRange(8, "k", "v")
-    sizes = ranged.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    # One key, yet the range split gives every partition a share of it.
-    assert len(sizes) == 8 and max(r["count"] for r in sizes) < 20_000 / 2
-    got = number_within_groups(df, "k", [F.asc("v")], "pos", num_partitions=8)
-    assert got.where(F.col("pos") != F.col("v") + 1).count() == 0
+def test_three_busy_sessions_are_numbered_in_full(spark):
+    # Made-up hits: three sessions of 300,000 hits in random order of time, with a column outside the order.
+    hits = spark.range(1_000_000).select(
+        F.when(F.col("id") < 900_000, F.col("id") % 3).otherwise(F.col("id")).alias("k"),
+        F.timestamp_seconds(F.xxhash64("id") % 50_000).cast("timestamp_ntz").alias("t"),
+        "id",
+        F.sha2(F.col("id").cast("string"), 256).alias("more"),
+    )
+    order = [F.asc_nulls_last("t"), F.asc_nulls_first("id")]
+    got = number_within_groups(hits, "k", order, "pos", step=second_number("t"), row_limit=100_000)
+    want = hits.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    digest = [F.count("*"), F.sum(F.xxhash64("k", "t", "id", "more", "pos").cast("decimal(38,0)"))]
+    assert got.agg(*digest).first() == want.agg(*digest).first()
 
 
-def test_hot_keys_are_bounded_and_both_paths_agree(spark):
+def test_both_paths_agree(spark):
     # Made-up rows: key 0 holds half the rows, keys 1..500 share the rest.
     rows = [(0, i) for i in range(5000)] + [(1 + i % 500, i) for i in range(5000)]
     df = spark.createDataFrame(rows, "k long, v long")
-    hot = {r[0] for r in hot_keys(df, "k", hot_share=100).collect()}
-    assert hot == {0}
-    assert hot_keys(df, "k", hot_share=10_000).count() < 10_000
+    assert {r[0] for r in hot_keys(df, "k", row_limit=100).collect()} == {0}
     order = [F.asc("v")]
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
-    for share in (2, 100, 100_000):
-        got = number_within_groups(df, "k", order, "pos", num_partitions=5, hot_share=share)
+    for limit in (2, 100, 100_000):
+        got = number_within_groups(df, "k", order, "pos", step=F.floor(F.col("v") / 10), row_limit=limit)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
@@ -139,9 +143,9 @@ def test_a_hot_null_key_is_numbered_as_one_group(spark):
     # Made-up rows: most rows have no key, as hits without a session id would.
     rows = [(None, i) for i in range(2000)] + [(k, i) for k in range(1, 21) for i in range(10)]
     df = spark.createDataFrame(rows, "k long, v long")
-    assert [r[0] for r in hot_keys(df, "k", hot_share=10).collect()] == [None]
+    assert [r[0] for r in hot_keys(df, "k", row_limit=1000).collect()] == [None]
     order = [F.desc("v")]
-    got = number_within_groups(df, "k", order, "pos", num_partitions=6, hot_share=10)
+    got = number_within_groups(df, "k", order, "pos", step=-F.floor(F.col("v") / 7), row_limit=1000)
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -157,6 +161,7 @@ class _StubConf:
 class _StubContext:
     def __init__(self, values):
         self.conf = _StubConf(values)
+        self.master = "local[1]"
         self.checkpoint = None
 
     def getConf(self):
