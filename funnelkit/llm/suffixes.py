@@ -148,8 +148,9 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> Iterator[np.ndarray]:
     ends = np.append(np.flatnonzero(text[1:] != text[:-1]), n - 1)
     rises = np.append(text[ends[:-1]] < text[ends[:-1] + 1], False)
     rising = np.repeat(rises, np.diff(ends, prepend=-1))
-    seeds = _seeds(text, np.flatnonzero(rising[1:] & ~rising[:-1]) + 1, depth)
-    by_byte = np.searchsorted(text[seeds["at"]], np.arange(257))
+    starts = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
+    starts = starts[np.argsort(text[starts], kind="stable")]
+    by_byte = np.searchsorted(text[starts], np.arange(257))
     falling = [Queue() for _ in range(256)]
     falling[text[-1]].push(np.array([(n - 1, 0)], ENTRY))
     inducer, done = _Inducer(text, depth, falling), [Queue() for _ in range(256)]
@@ -160,8 +161,8 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> Iterator[np.ndarray]:
             done[c].push(block)
             inducer.induce(block, lambda b, c=c: b >= c)
             last = int(block["at"][-1])
-        block = seeds[by_byte[c] : by_byte[c + 1]].copy()
-        if len(block):
+        if by_byte[c] < by_byte[c + 1]:
+            block = _seeds(text, starts[by_byte[c] : by_byte[c + 1]], depth)
             block["common"][0] = 0 if last is None else _common(text, last, int(block["at"][0]), depth)
             inducer.induce(block, lambda b, c=c: b > c)
     rising_queues = [Queue() for _ in range(256)]
