@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from funnelkit.functions.dates import seconds_between
+from funnelkit.operators.quality import lookup_coverage
 from funnelkit.operators.revenue import product_refund_rates
 from funnelkit.operators.slicing import order_lines_with_product
 from funnelkit.schemas import raw_struct
@@ -53,3 +54,21 @@ def test_uploads_with_incomplete_times_fail(spark, value):
     df = spark.createDataFrame([(value,)], "created_at string")
     with pytest.raises(Exception, match="cannot parse created_at"):
         df.select(strict_cast("created_at", T.TimestampNTZType())).collect()
+
+
+def test_lookup_coverage_counts_a_value_that_a_lookup_lacks(spark):
+    facts_of = {
+        "fact_website_sessions": "session_date_key int, session_hour int, is_repeat_session bigint",
+        "fact_pageviews": "pageview_date_key int, page_type string",
+        "fact_orders": "order_date_key int",
+        "fact_order_items": "order_item_date_key int",
+        "fact_refunds": "refund_date_key int",
+    }
+    tables = {name: spark.createDataFrame([], schema) for name, schema in facts_of.items()}
+    rows = [(20140101, 5, 1), (20990101, 5, 7), (20990101, None, 7)]
+    tables["fact_website_sessions"] = spark.createDataFrame(rows, facts_of["fact_website_sessions"])
+    found = {r["key_name"]: tuple(r)[2:] for r in lookup_coverage(spark, tables, spark.createDataFrame([], "entry_url string")).collect()}
+    assert found["session_date_key"] == (3, 0, 2, 1)
+    assert found["is_repeat_session"] == (3, 0, 2, 1)
+    assert found["session_hour"] == (3, 1, 0, 0)
+    assert found["entry_url"] == (0, 0, 0, 0)
