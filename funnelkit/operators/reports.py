@@ -333,3 +333,99 @@ def conversion_by_hour(rollup: DataFrame) -> DataFrame:
     return M.summarize(
         rollup, ["session_hour"], ["total_sessions", "conversion_rate", "bounce_rate"]
     )
+
+
+def weekly_source_device_sessions(rollup: DataFrame) -> DataFrame:
+    """Sessions per ISO week, channel and device, for bid decisions."""
+    week = F.trunc("session_date", "week")
+    counts = (
+        _dated(rollup)
+        .groupBy(week.alias("week_start"), SOURCE, F.lower("device_type").alias("device_type"))
+        .agg(F.count(F.lit(1)).alias("total_sessions"))
+    )
+    return counts.select(
+        "week_start",
+        # A week belongs to the year of its Thursday.
+        F.year(F.date_add("week_start", 3)).alias("iso_year"),
+        F.weekofyear("week_start").alias("iso_week"),
+        SOURCE,
+        "device_type",
+        "total_sessions",
+    )
+
+
+def repeat_visit_gap(rollup: DataFrame) -> DataFrame:
+    """Days between a visitor's consecutive sessions, per channel of the later session.
+
+    Sessions are first counted per visitor, day and channel, so the window
+    holds a few rows a day for a visitor, however many sessions there are.
+    Only the earliest session of such a row can follow one of another day.
+    """
+    known = rollup.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+    days = known.groupBy("user_id", "session_date", SOURCE).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("created_at", "website_session_id")).alias("first")
+    )
+    before = F.lag("session_date").over(Window.partitionBy("user_id").orderBy("session_date", "first"))
+    visits = F.array(
+        F.struct(F.col("gap_days"), F.lit(1).cast("bigint").alias("n")),
+        F.struct(F.lit(0).alias("gap_days"), (F.col("n") - 1).alias("n")),
+    )
+    gaps = (
+        days.withColumn("gap_days", F.date_diff("session_date", before))
+        .select(SOURCE, F.explode(visits).alias("v"))
+        .where("v.gap_days is not null and v.n > 0")
+        .groupBy(SOURCE, F.col("v.gap_days").alias("gap_days"))
+        .agg(F.sum("v.n").alias("returning_sessions"))
+    )
+    source = Window.partitionBy(SOURCE)
+    total = F.sum("returning_sessions").over(source)
+    return gaps.select(
+        SOURCE,
+        "gap_days",
+        "returning_sessions",
+        pct(F.col("returning_sessions"), total).alias("pct_of_source"),
+        pct(F.sum("returning_sessions").over(source.orderBy("gap_days")), total).alias("cumulative_pct"),
+    )
+
+
+def lander_test_window(rollup: DataFrame) -> DataFrame:
+    """Landing pages in pairs, compared only over the days on which both had sessions."""
+    landed = _dated(rollup).where(classify.is_listed_lander("entry_url"))
+    per_day = M.component_table(
+        landed.withColumn("page", classify.entry_label("entry_url")),
+        ["session_date", "page"],
+        ["total_sessions", "conversion_rate", "bounce_rate"],
+    )
+    page = F.struct("page", "total_sessions", "total_orders", "bounced_sessions")
+    # At most one row per landing page and day.
+    days = per_day.groupBy("session_date").agg(F.collect_list(page).alias("pages"))
+    pairs = (
+        days.select("session_date", "pages", F.explode("pages").alias("a"))
+        .select("session_date", "a", F.explode("pages").alias("b"))
+        .where("a.page < b.page")
+        .groupBy(F.col("a.page").alias("page_a"), F.col("b.page").alias("page_b"))
+        .agg(
+            F.count(F.lit(1)).alias("shared_days"),
+            F.min("session_date").alias("first_day"),
+            F.max("session_date").alias("last_day"),
+            *[
+                F.sum(f"{side}.{part}").cast("bigint").alias(f"{part}_{side}")
+                for side in "ab"
+                for part in ("total_sessions", "total_orders", "bounced_sessions")
+            ],
+        )
+    )
+    rates = {"conversion_rate": "total_orders", "bounce_rate": "bounced_sessions"}
+    return pairs.select(
+        "page_a",
+        "page_b",
+        "shared_days",
+        "first_day",
+        "last_day",
+        *[F.col(f"total_sessions_{side}").alias(f"sessions_{side}") for side in "ab"],
+        *[
+            pct(f"{part}_{side}", f"total_sessions_{side}").alias(f"{rate}_{side}")
+            for rate, part in rates.items()
+            for side in "ab"
+        ],
+    )

@@ -369,6 +369,34 @@ def conversion_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.conversion_by_hour(_hub(spark, data_dir))
 
 
+def weekly_source_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per ISO week, channel and device, for bid decisions."""
+    return reports.weekly_source_device_sessions(_hub(spark, data_dir, pageviews=False, orders=False))
+
+
+def repeat_visit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between a visitor's consecutive sessions, per channel of the later one."""
+    return reports.repeat_visit_gap(_hub(spark, data_dir, pageviews=False, orders=False))
+
+
+def lander_test_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing pages in pairs over the days on which both had sessions."""
+    return reports.lander_test_window(_hub(spark, data_dir))
+
+
+def sliced_dashboard(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """All eighteen dashboard reports under the default slicer."""
+    return refresh.sliced_dashboard(
+        spark,
+        _hub(spark, data_dir),
+        dest or job_dir(spark, "sliced_dashboard", data_dir),
+        SLICE_START,
+        SLICE_END,
+        SLICE_DEVICES,
+        SLICE_SOURCES,
+    )
+
+
 # Reports that need no pageviews, or neither pageviews nor orders, skip those scans.
 _SESSION_ONLY_REPORTS = {
     "traffic_kpis",

@@ -9,12 +9,16 @@ at any stage ends with identical tables.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.operators import quality
 from funnelkit.operators.hub import session_rollup
 from funnelkit.operators.reports import DASHBOARD_REPORTS
+from funnelkit.operators.slicing import filter_sessions
 from funnelkit.plans.star import build_star, log_checks, read_raw_tables, star_checks
 from funnelkit.runtime import join
 from funnelkit.schemas import RAW_TABLES
@@ -23,6 +27,25 @@ from funnelkit.sources.tables import write_table, write_tables
 
 HUB_TABLE = "session_rollup"
 
+# Key columns of the reports; a report not named here has one row per channel.
+REPORT_KEYS = {
+    "traffic_kpis": ["month"],
+    "sessions_by_device": ["device_type"],
+    "sessions_by_month_source": ["month", "traffic_source_type"],
+    "sessions_by_month_type": ["month", "session_type"],
+    "source_seasonality": ["traffic_source_type", "month_number"],
+    "funnel_kpis": ["month"],
+    "funnel": ["stage_order"],
+    "conversion_by_month_device": ["month", "device_type"],
+    "conversion_by_entry_page": ["entry_label"],
+    "conversion_by_hour_period": ["hour_period"],
+    "funnel_by_source": ["traffic_source_type", "stage_order"],
+    "weekday_performance": ["day_name"],
+    "pageviews_by_outcome": ["has_order"],
+}
+# Reports that compare a month with earlier ones, which a date filter must not hide.
+PERIOD_REPORTS = ("traffic_kpis", "funnel_kpis")
+
 
 def store_session_rollup(spark: SparkSession, raw: dict[str, DataFrame], path: str) -> DataFrame:
     """Compute the session hub from raw tables, store it, and return the stored table."""
@@ -38,6 +61,51 @@ def refresh_dashboard_tables(spark: SparkSession, hub: DataFrame, dest: str) ->
     return quality.row_counts(stored).withColumnRenamed("table_name", "report_name")
 
 
+def _measures(name: str, report: DataFrame) -> DataFrame:
+    """A report in long form: one row per report row and numeric column."""
+    keys = REPORT_KEYS.get(name, ["traffic_source_type"])
+    texts = [F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]
+    numbers = [c for c, kind in report.dtypes if c not in keys and kind in ("int", "bigint", "double")]
+    values = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers]
+    long = report.select(F.concat_ws("|", *texts).alias("row_key"), F.explode(F.array(*values)).alias("m"))
+    return long.select(F.lit(name.upper()).alias("report_name"), "row_key", "m.measure", "m.value")
+
+
+def sliced_dashboard(
+    spark: SparkSession,
+    hub: DataFrame,
+    dest: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    devices: Iterable[str] | None = None,
+    sources: Iterable[str] | None = None,
+) -> DataFrame:
+    """All dashboard reports under one slicer, as (report_name, row_key, measure, value).
+
+    The sessions of the chosen devices and channels are stored under ``dest``
+    once for all reports.  Monthly cards see their whole history, and only
+    then the months outside the date range go, so prior-year and
+    previous-month values survive the filter.
+    """
+    path = join(dest, HUB_TABLE)
+    write_table(filter_sessions(hub, devices=devices, sources=sources), path)
+    history = spark.read.parquet(path)
+    dated = filter_sessions(history, start, end)
+    out = None
+    for name, report in DASHBOARD_REPORTS.items():
+        if name in PERIOD_REPORTS:
+            table = report(history)
+            if start is not None:
+                table = table.where(F.col("month") >= F.lit(start.replace(day=1)))
+            if end is not None:
+                table = table.where(F.col("month") <= F.lit(end))
+        else:
+            table = report(dated)
+        rows = _measures(name, table)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def raw_checks(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {
         "raw_row_counts": quality.row_counts(raw),
