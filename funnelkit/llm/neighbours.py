@@ -92,8 +92,9 @@ def nearest_neighbours(
     total = rows.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = (max(1, -(-n // most)) for n, most in zip(total, (shard_rows, block_queries), strict=True))
     rows = rows.withColumn("dim", F.size("v"))
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
-    block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks))
+    # Both sides need cells of one type: equal numbers of other types go to other partitions.
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+    block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
     points = rows.withColumns({"shard": part, "block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))})
     queries = rows.filter("asks").withColumns({"shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), "block": block})
 
