@@ -17,11 +17,20 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3})(?![\w-])"
-PHONE = r"(?<![\w(])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\w)"
 IDENTITY = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 YEAR = r"(?:19|20)\d\d"
-DATE = rf"(?<![\w/.-])(?:{YEAR}-\d\d-\d\d|\d\d?/\d\d?/{YEAR}|\d\d?\.\d\d?\.{YEAR})(?![\w/-]|\.\d)"
-PERSONAL = "|".join([EMAIL, ADDRESS, CARD, PHONE, IDENTITY, DATE])
+DATE = (
+    rf"(?<![\w/.-])(?:{YEAR}-\d\d-\d\d|\d\d?/\d\d?/{YEAR}|\d\d?\.\d\d?\.{YEAR})(?:(?=[Tt]\d\d)|(?![\w/-]|\.\d))"
+)
+LOCAL = r"(?<!\w)(?:\(\d{3}\)[ .-]?\d{3}[ .-]?|\d{3}[ .-]?\d{3}[ .-])\d{4}(?!\w)"
+#: After a country code, digits in any groups; a space before other personal data ends the number.
+ABROAD = (
+    r"(?<!\w)\+(?:\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]?\d{4}"
+    r"|(?=(?:[ .()-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d"
+    rf"(?:\d|[ .-](?!{'|'.join([ADDRESS, CARD, LOCAL, IDENTITY, DATE])})\d(?=\d)){{4,11}})(?!\w)"
+)
+
+PERSONAL = "|".join([EMAIL, ADDRESS, CARD, ABROAD, LOCAL, IDENTITY, DATE])
 
 FIRST_DAY = "1900-01-01"
 #: The days from 1900 to 2099 number 17 x 4297, the two halves of a date.
@@ -79,7 +88,8 @@ def _number(value: Column, key: str) -> Column:
     digits = _digits(value)
     moved = permuted(F.substr(digits, F.lit(1), F.length(digits) - 1), 10, key, "card")
     card = F.concat(moved, check_digit(moved))
-    return _laid_out(value, F.when(F.length(digits) >= 13, card).otherwise(permuted(digits, 10, key, "number")), r"\d")
+    is_card = (F.length(digits) >= 13) & ~value.startswith("+")
+    return _laid_out(value, F.when(is_card, card).otherwise(permuted(digits, 10, key, "number")), r"\d")
 
 
 def _email(value: Column, key: str) -> Column:
