@@ -33,7 +33,8 @@ def load_encoder(path: str):
     """The byte-level BPE vocabulary of a tokenizer JSON file as a fast encoder.
 
     Byte-level vocabularies write each byte as a printable character: bytes
-    that print stand for themselves, the others follow from U+0100 on.
+    that print stand for themselves, the others follow from U+0100 on.  The
+    file's added tokens are special tokens, which texts may contain.
     """
     import tiktoken
 
@@ -42,13 +43,13 @@ def load_encoder(path: str):
     byte_of = {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(others)}
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {
         bytes(byte_of[c] for c in token): rank
         for token, rank in spec["model"]["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def fill(counts: dict[int, int], room: int) -> list[int]:
@@ -144,7 +145,7 @@ def pack_documents(
         names = [x.split()[0] for x in SCHEMA.split(", ")]
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), end_id], dtype="<u4")
+                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
                 window.append((doc_id.as_py(), ids))
                 held += len(ids)
                 if held >= window_tokens:
