@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm.contamination import contained_items
+from funnelkit.llm.divergence import source_divergence
 from funnelkit.llm.language import identify_language
 from funnelkit.llm.licences import find_licences
 from funnelkit.llm.near_duplicates import near_duplicates
+from funnelkit.llm.near_vectors import near_duplicate_vectors
 from funnelkit.llm.neighbours import nearest_neighbours
 from funnelkit.llm.packing import pack_documents
 from funnelkit.llm.pseudonyms import pseudonymize
@@ -16,6 +18,7 @@ from funnelkit.llm.quality import score_quality
 from funnelkit.llm.repeats import remove_repeats
 from funnelkit.llm.secrets import find_secrets
 from funnelkit.llm.storage import table
+from funnelkit.llm.whitening import whiten
 
 #: Spark setting with the secret that pseudonyms depend on; set your own to keep them private.
 PSEUDONYM_KEY = "spark.funnelkit.pseudonymKey"
@@ -75,3 +78,18 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that occur earlier in the corpus."""
     return remove_repeats(table(spark, data_dir, "documents")).drop("kept")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, scaled to variance one."""
+    return whiten(table(spark, data_dir, "embeddings"))
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language, and its most typical terms."""
+    return source_divergence(table(spark, data_dir, "documents"))
+
+
+def vector_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group and the number of links of every embedding."""
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings"))
