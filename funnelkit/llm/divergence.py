@@ -66,6 +66,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     partial = texts.mapInArrow(count, "lang string, source string, term string, count long, docs long")
+    # Dealt by term alone, so that what is summed per language next needs no further shuffle.
+    partial = partial.repartition("lang", "term")
     return partial.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
 
 
@@ -113,10 +115,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50)
     term has pairs of value 0, and an empty table gives no rows.  The result
     and the work of a shard grow with the square of a language's sources.
     """
-    counts = stored(term_counts(docs))
-    in_lang = counts.groupBy("lang", "term").agg(F.sum("count").alias("of_lang"), F.sum("docs").alias("docs"))
-    kept = counts.drop("docs").join(in_lang.filter(F.col("docs") >= min_docs).drop("docs"), ["lang", "term"])
-    kept = stored(kept)
+    in_lang = Window.partitionBy("lang", "term")
+    counts = term_counts(docs).withColumns({c: F.sum(x).over(in_lang) for c, x in (("of_lang", "count"), ("held", "docs"))})
+    kept = stored(counts.filter(F.col("held") >= min_docs).select("lang", "source", "term", "count", "of_lang"))
 
     found = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
     sizes = kept.groupBy("lang", "source").agg(F.sum("count").alias("n"))
