@@ -72,3 +72,32 @@ def number_within_groups(
         .drop(_HOT_KEY, _STEP, _STEP_KEY, _BEFORE)
     )
     return numbered.unionByName(ranked)
+
+
+def next_within_groups(
+    df: DataFrame, key: str, place: str, value: str, name: str, step: Column, row_limit: int = ROW_LIMIT
+) -> DataFrame:
+    """Add ``name`` = the ``value`` of the next row in the same ``key`` group; null on the last row.
+
+    ``place`` is a column that orders the group, such as a struct; ``value``
+    must not be null.  Groups of more than ``row_limit`` rows are split by
+    ``step``, as in ``number_within_groups``: the last row of a step is
+    followed by the first row of the group's next step.
+    """
+    hot = F.broadcast(hot_keys(df, key, row_limit))
+    is_hot = df[key].eqNullSafe(F.col(_HOT_KEY))
+    follows = F.lead(value)
+    plain = df.join(hot, is_hot, "left_anti").withColumn(name, follows.over(Window.partitionBy(key).orderBy(place)))
+    heavy = df.join(hot, is_hot, "left_semi").withColumn(_STEP, step)
+    firsts = heavy.groupBy(F.col(key).alias(_HOT_KEY), F.col(_STEP).alias(_STEP_KEY)).agg(
+        F.min_by(value, place).alias(_BEFORE)
+    )
+    later = Window.partitionBy(_HOT_KEY).orderBy(F.asc_nulls_last(_STEP_KEY))
+    firsts = firsts.withColumn(_BEFORE, F.lead(_BEFORE).over(later))
+    split = (
+        heavy.withColumn(name, follows.over(Window.partitionBy(key, _STEP).orderBy(place)))
+        .join(firsts, F.col(key).eqNullSafe(F.col(_HOT_KEY)) & F.col(_STEP).eqNullSafe(F.col(_STEP_KEY)))
+        .withColumn(name, F.coalesce(name, _BEFORE))
+        .drop(_HOT_KEY, _STEP, _STEP_KEY, _BEFORE)
+    )
+    return plain.unionByName(split)

@@ -162,6 +162,30 @@ def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> Dat
     return df.orderBy(*[F.asc_nulls_last(c) for c in order_by]).limit(n)
 
 
+def table_previews(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
+    """The first ``n`` rows of several tables in the order of all their columns, one row per value.
+
+    Each table gives a top-k of its own; values are shown as text, times to the second.
+    """
+    parts = []
+    for name, table in tables.items():
+        first = preview(table, n, order_by=table.columns)
+        # At most n rows are numbered here, so one task can hold them.
+        order = Window.partitionBy(F.lit(0)).orderBy(*(F.asc_nulls_last(c) for c in table.columns))
+        shown = [
+            F.struct(
+                F.lit(c).alias("column_name"),
+                (F.date_format(c, "yyyy-MM-dd HH:mm:ss") if kind.startswith("timestamp") else F.col(c).cast("string")).alias("value"),
+            )
+            for c, kind in table.dtypes
+        ]
+        numbered = first.withColumn("row_number", F.row_number().over(order))
+        parts.append(
+            numbered.select(F.lit(name.upper()).alias("table_name"), "row_number", F.inline(F.array(*shown)))
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def calendar_coverage(dim_date: DataFrame) -> DataFrame:
     """First day, last day and number of days of the calendar."""
     return dim_date.agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.functions import dates
+from funnelkit.functions import classify, dates
 from funnelkit.functions.numeric import as_cents, pct, round_ratio
 from funnelkit.operators.hub import SESSION_ID
 
@@ -211,3 +211,58 @@ def product_cross_sell(items: DataFrame, products: DataFrame) -> DataFrame:
         "orders_with_other",
         pct("orders_with_other", "primary_orders").alias("share_pct"),
     )
+
+
+def channel_profitability(rollup: DataFrame, orders: DataFrame, ad_spend: DataFrame) -> DataFrame:
+    """Advertising cost against sessions, orders and profit per month and channel.
+
+    Orders count in the month and channel of their session.  Ad cost goes by
+    the day of the clicks; a cost line without a source is ``other``, since it was paid for.
+    """
+    both_set = F.col("price_usd").isNotNull() & F.col("cogs_usd").isNotNull()
+    earned = (
+        orders.distinct()
+        .where(F.col(SESSION_ID).isNotNull())
+        .groupBy(SESSION_ID)
+        .agg(
+            F.sum("price_usd").alias("revenue"),
+            F.sum(F.when(both_set, F.col("price_usd") - F.col("cogs_usd"))).alias("profit"),
+        )
+    )
+    keys = ["month", "traffic_source_type"]
+    visits = (
+        rollup.where(F.col("session_date").isNotNull())
+        .withColumnRenamed("session_month", "month")
+        .join(earned, SESSION_ID, "left")
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("total_sessions"), F.sum("orders").alias("orders"),
+            F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"),
+        )
+    )
+    paid = classify.traffic_source_type(referer=F.lit(None).cast("string"))
+    spent = (
+        ad_spend.distinct()
+        .where(F.col("spend_date").isNotNull())
+        .select(
+            dates.month_start("spend_date").alias("month"),
+            F.when(F.col("utm_source").isNull(), "other").otherwise(paid).alias("traffic_source_type"),
+            "cost_usd",
+        )
+        .groupBy(*keys)
+        .agg(F.sum("cost_usd").alias("cost"))
+    )
+    sessions, n_orders = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("total_sessions", "orders"))
+    profit = F.coalesce("profit", F.lit(0)).cast(WIDE_MONEY)
+    cost = F.coalesce("cost", F.lit(0)).cast(MONEY)
+    return visits.join(spent, keys, "full_outer").select(
+        *keys,
+        sessions.alias("total_sessions"),
+        n_orders.alias("orders"),
+        F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue_usd"),
+        profit.alias("profit_usd"),
+        cost.alias("ad_cost_usd"),
+        (profit - cost).cast("decimal(22,2)").alias("profit_after_ads_usd"),
+        revenue_per_session(cost, sessions).alias("cost_per_session"),
+        revenue_per_session(cost, n_orders).alias("cost_per_order"),
+    )

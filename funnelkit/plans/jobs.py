@@ -3,10 +3,11 @@
 Each job takes a ``SparkSession`` and the folder holding the raw tables
 (``website_sessions``, ``website_pageviews``, ``web_orders``,
 ``order_items``, ``order_item_refunds``, ``products`` and, for loads,
-``raw_file_lines``) and returns a DataFrame.  Jobs that store tables write
-them to ``dest``, by default a folder of their own below the session's shared
-checkpoint folder, and return what they stored; run again, they replace their
-tables, and streams resume where they stopped.  Nothing here collects rows to the driver.
+``raw_file_lines``) and returns a DataFrame.  Jobs that store tables return
+what they stored.  By default each run writes to a new folder below the
+session's shared checkpoint folder, so earlier results stay readable and a
+stream reads all of its source.  With ``dest`` a run replaces the tables there,
+and a stream resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -22,14 +23,16 @@ from funnelkit.operators import (
     dimensions,
     facts,
     hub,
+    journeys,
     propensity,
     quality,
     reports,
     revenue,
     slicing,
+    visitors,
 )
 from funnelkit.plans import refresh, star
-from funnelkit.runtime import job_dir, join
+from funnelkit.runtime import fresh_dir, join
 from funnelkit.schemas import DEFAULT_STORAGE_NAMES, RAW_TABLES, raw_columns, raw_struct
 from funnelkit.sources.load import load_raw_lines
 from funnelkit.sources.tables import read_raw, read_table, table_path
@@ -71,7 +74,7 @@ def load_raw_tables(
 ) -> DataFrame:
     """Load the upload held in raw_file_lines into fresh typed raw tables; row count per table."""
     lines = read_table(spark, data_dir, LINES_TABLE)
-    return load_raw_lines(spark, lines, dest or job_dir(spark, "raw", data_dir))
+    return load_raw_lines(spark, lines, dest or fresh_dir(spark, "raw"))
 
 
 def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +113,18 @@ def raw_preview_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.preview(sessions, 5, order_by=raw_columns("website_sessions"))
 
 
+def raw_table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five rows of each raw table other than the sessions, value by value, for a person to inspect."""
+    tables = {t: _raw(spark, data_dir, t) for t in RAW_TABLES if t != "website_sessions"}
+    return quality.table_previews(tables)
+
+
 def end_to_end_refresh(
     spark: SparkSession, data_dir: str, dest: str | None = None
 ) -> DataFrame:
     """Load, check, build the star schema and reports; row count of every stored table."""
     lines = read_table(spark, data_dir, LINES_TABLE)
-    return refresh.end_to_end_refresh(spark, lines, dest or job_dir(spark, "refresh", data_dir))
+    return refresh.end_to_end_refresh(spark, lines, dest or fresh_dir(spark, "refresh"))
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,14 +147,14 @@ def build_star_schema(
     spark: SparkSession, data_dir: str, dest: str | None = None
 ) -> DataFrame:
     """Build and store the seven star tables; their row counts."""
-    return star.build_star(spark, _raw_tables(spark, data_dir), dest or job_dir(spark, "star", data_dir))
+    return star.build_star(spark, _raw_tables(spark, data_dir), dest or fresh_dir(spark, "star"))
 
 
 def star_row_counts(
     spark: SparkSession, data_dir: str, dest: str | None = None
 ) -> DataFrame:
     """Build the star tables and count what was stored, to compare with the raw counts."""
-    dest = dest or job_dir(spark, "star", data_dir)
+    dest = dest or fresh_dir(spark, "star")
     star.build_star(spark, _raw_tables(spark, data_dir), dest)
     return star.star_row_counts(spark, dest)
 
@@ -288,10 +297,11 @@ def slice_drillthrough_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_drillthrough_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pageviews of the sliced sessions, following their session's date."""
-    pages = slicing.session_pageviews(
-        sessions_in_slice(spark, data_dir), fact_pageviews(spark, data_dir)
+    # Page order depends on the session alone, so only the sliced sessions' hits are numbered.
+    hits = slicing.session_pageviews(
+        sessions_in_slice(spark, data_dir), _raw(spark, data_dir, "website_pageviews")
     )
-    return pages.select(
+    return facts.fact_pageviews(hits).select(
         "website_pageview_id",
         "website_session_id",
         "pageview_created_at",
@@ -389,7 +399,7 @@ def sliced_dashboard(spark: SparkSession, data_dir: str, dest: str | None = None
     return refresh.sliced_dashboard(
         spark,
         _hub(spark, data_dir),
-        dest or job_dir(spark, "sliced_dashboard", data_dir),
+        dest or fresh_dir(spark, "sliced_dashboard"),
         SLICE_START,
         SLICE_END,
         SLICE_DEVICES,
@@ -454,7 +464,7 @@ def refresh_dashboard_tables(
     spark: SparkSession, data_dir: str, dest: str | None = None
 ) -> DataFrame:
     """Store the hub and the eighteen dashboard tables; rows per report."""
-    dest = dest or job_dir(spark, "dashboard", data_dir)
+    dest = dest or fresh_dir(spark, "dashboard")
     hub_table = refresh.store_session_rollup(spark, _raw_tables(spark, data_dir), join(dest, "hub"))
     return refresh.refresh_dashboard_tables(spark, hub_table, join(dest, "report"))
 
@@ -501,6 +511,53 @@ def first_touch_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFra
 # --- approximate and learned ------------------------------------------------------
 
 
+def channel_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad cost, sessions, orders and profit after advertising per month and channel."""
+    return revenue.channel_profitability(
+        _hub(spark, data_dir, pageviews=False), _raw(spark, data_dir, "orders"), read_table(spark, data_dir, "ad_spend")
+    )
+
+
+# --- journeys and visitors ----------------------------------------------------------
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where sessions go next from each page type, and how often they end there."""
+    return journeys.page_transitions(_raw(spark, data_dir, "website_pageviews"))
+
+
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that pass the funnel's stages in order, and the mean time of each step."""
+    sessions = _hub(spark, data_dir, pageviews=False, orders=False)
+    return journeys.ordered_funnel(sessions, _raw(spark, data_dir, "website_pageviews"))
+
+
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders credited to every channel on the way to them."""
+    return journeys.multi_touch_attribution(_hub(spark, data_dir, pageviews=False))
+
+
+def visitor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and spending of the visitors first seen in each month."""
+    return visitors.visitor_cohorts(_hub(spark, data_dir, pageviews=False), _raw(spark, data_dir, "orders"))
+
+
+def visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, channels, orders, revenue and refunds of every visitor."""
+    return visitors.visitor_profiles(
+        _hub(spark, data_dir, pageviews=False, orders=False),
+        _raw(spark, data_dir, "orders"),
+        _raw(spark, data_dir, "order_item_refunds"),
+    )
+
+
+def active_visitors(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Store daily visitor summaries; distinct visitors over trailing days, from the summaries."""
+    path = dest or fresh_dir(spark, "visitor-summaries")
+    visitors.add_visitor_summaries(_hub(spark, data_dir, pageviews=False, orders=False), path)
+    return visitors.active_visitors(spark.read.parquet(path))
+
+
 def approx_distinct_users_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors per month (HyperLogLog++, about 1% error)."""
     return approx.approx_distinct_users_by_month(_raw(spark, data_dir, "website_sessions"))
@@ -533,7 +590,7 @@ def streaming_raw_ingest(
     """Stream pageview CSV lines into the typed raw pageview table."""
     folder, glob = _table_glob(spark, data_dir, LINES_TABLE)
     lines = ingest.line_file_stream(spark, folder, glob)
-    work = dest or job_dir(spark, "pageview-ingest", data_dir)
+    work = dest or fresh_dir(spark, "pageview-ingest")
     query = ingest.start_pageview_ingest(lines, join(work, "table"), join(work, "checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(join(work, "table"))
@@ -554,7 +611,7 @@ def streaming_session_rollup(
 ) -> DataFrame:
     """Per-session hits, first and last hit and thank-you flag, from a stream."""
     stream = _stream_table(spark, data_dir, "website_pageviews")
-    work = dest or job_dir(spark, "session-rollup-stream", data_dir)
+    work = dest or fresh_dir(spark, "session-rollup-stream")
     query = rollups.start_changelog(
         rollups.session_hit_rollup(stream), join(work, "changelog"), join(work, "checkpoint")
     )
@@ -573,7 +630,7 @@ def streaming_daily_sessions_by_source(
 ) -> DataFrame:
     """Distinct sessions per day and channel, from a stream."""
     stream = _stream_table(spark, data_dir, "website_sessions")
-    work = dest or job_dir(spark, "daily-sessions-stream", data_dir)
+    work = dest or fresh_dir(spark, "daily-sessions-stream")
     query = rollups.start_changelog(
         rollups.daily_sessions_by_source(stream), join(work, "changelog"), join(work, "checkpoint")
     )

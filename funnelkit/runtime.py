@@ -10,7 +10,6 @@ cannot change on a running session and is never written.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
 import uuid
@@ -44,14 +43,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def job_dir(spark: SparkSession, label: str, source: str) -> str:
-    """The folder below the shared folder for one job on one source, the same at every call.
-
-    A job that runs again replaces its tables there, and a stream resumes.
-    """
-    return f"{shared_dir(spark)}/{label}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
-
-
 def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts]) if "://" in base else os.path.join(base, *parts)
 

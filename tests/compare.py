@@ -18,6 +18,7 @@ VIEW_TABLES = (
     "order_item_refunds",
     "products",
     "raw_file_lines",
+    "ad_spend",
 )
 
 
