@@ -1,11 +1,12 @@
 """Licence notices in texts.
 
-A logistic regression on hashed single words and word pairs assigns each
-paragraph (line) to a licence family or to ordinary text.  It is trained on
-cuttings of known notices and on paragraphs of the corpus, and ordinary
-paragraphs kept apart set the score from which a family counts as known.  A
-prediction stands only if the paragraph holds most of one of the family's
-notices.
+A logistic regression on hashed single words and word pairs assigns passages
+to a licence family or to ordinary text.  Line breaks and comment marks don't
+count, so a wrapped header is read as one paragraph, and passages of several
+lengths slide over each text, so a notice is found in a paragraph of any length.
+The model is trained on cuttings of known notices and on lines of the corpus;
+ordinary lines kept apart set the score from which a family counts as known.
+A prediction stands only where most of one of the family's notices is found.
 """
 
 from __future__ import annotations
@@ -66,6 +67,10 @@ NOTICES = {
 FAMILIES = [*NOTICES]
 BUCKETS = 1 << 18
 COVERAGE = 0.75
+#: Passages of so many words are scored, one at every third of their length.
+PASSAGES = (5, 10, 20, 40)
+#: Ordinary lines for training: how many, and their longest length in characters.
+ORDINARY_LINES, LINE_CHARS = 3000, 2000
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -101,6 +106,7 @@ class Model:
     weights: np.ndarray
     bias: np.ndarray
     known_from: float
+    known: np.ndarray
 
     def margins(self, texts: Texts) -> np.ndarray:
         """Log-odds of each family against ordinary text, per paragraph with words."""
@@ -127,7 +133,8 @@ def fit(ordinary: list[str], cuttings: int = 60, seed: int = 10) -> Model:
                 kept = [w for w in words if i < 10 or rng.random() > 0.08] or words
                 lines.append(" ".join([*around[start : start + size], *kept, *around[start + 3 : start + 3 + size]]))
                 classes.append(label)
-    usual = [x for x in ordinary if WORD.search(x) and not confirmed(x, FAMILIES)]
+    # Single words and parts of a wrapped notice are no ordinary lines.
+    usual = [x for x in ordinary if 3 * len(_pairs(x) & _ANY_NOTICE) < len(_pairs(x))]
     train, apart = [x for i, x in enumerate(usual) if i % 3], usual[::3]
     lines, y = [*lines, *train], np.array([*classes, *[0] * len(train)])
     used = np.unique(np.concatenate(paragraph_features(_as_texts([n for x in NOTICES.values() for n in x]))[:2]))
@@ -149,8 +156,8 @@ def fit(ordinary: list[str], cuttings: int = 60, seed: int = 10) -> Model:
         error = (p / p.sum(1, keepdims=True) - target) * weight
         speed = 0.9 * speed + x.T @ error
         w, b = w - 200 * speed, b - error.sum(0)
-    model = Model(np.zeros((BUCKETS, target.shape[1]), np.float32), b, 0.0)
-    model.weights[used] = w
+    model = Model(np.zeros((BUCKETS, target.shape[1]), np.float32), b, 0.0, np.zeros(BUCKETS, bool))
+    model.weights[used], model.known[used] = w, True
     if apart:
         highest = model.margins(_as_texts(apart)).max(1)
         model.known_from = max(0.0, float(np.quantile(highest, 0.999)))
@@ -163,28 +170,80 @@ def _pairs(text: str) -> set[tuple[str, ...]]:
 
 
 _NOTICE_PAIRS = {family: [_pairs(n) for n in notices] for family, notices in NOTICES.items()}
+_ANY_NOTICE = {pair for notices in _NOTICE_PAIRS.values() for notice in notices for pair in notice}
 
 
-def confirmed(line: str, families: list[str]) -> tuple[str, float] | None:
-    """The family whose notice the line holds most of, if that is enough, and how much."""
-    held = _pairs(line)
-    best = max(((len(p & held) / len(p), len(p), f) for f in families for p in _NOTICE_PAIRS[f]), default=(0, 0, ""))
-    return (best[2], best[0]) if best[0] >= COVERAGE else None
+def confirmed(text: str, families: list[str]) -> list[tuple[str, int, int, float]]:
+    """(family, start, end, share held) of each place that holds most of a notice of one of the families.
+
+    Where several notices lie over each other, the one with more words stands.
+    """
+    words = list(WORD.finditer(text))
+    lower = [w[0].lower() for w in words]
+    pairs = list(zip(lower, lower[1:], strict=False))
+    found = []
+    for family in families:
+        for notice in _NOTICE_PAIRS[family]:
+            at = [i for i, pair in enumerate(pairs) if pair in notice]
+            first, reach = 0, len(notice) + len(notice) // 3
+            while first < len(at):
+                held = [i for i in at[first : first + reach + 1] if i <= at[first] + reach]
+                share = len({pairs[i] for i in held}) / len(notice)
+                if share >= COVERAGE:
+                    found.append((len(notice) * share, family, words[held[0]].start(), words[held[-1] + 1].end(), share))
+                first += len(held) if share >= COVERAGE else 1
+    kept: list[tuple[str, int, int, float]] = []
+    for _, family, start, end, share in sorted(found, key=lambda x: (-x[0], x[1:])):
+        if all(end <= s or e <= start for _, s, e, _ in kept):
+            kept.append((family, start, end, share))
+    return sorted(kept, key=lambda x: x[1:])
+
+
+def likely_passages(texts: Texts, model: Model) -> Iterator[tuple[int, int, int, list[str]]]:
+    """(text, start byte, end byte, families) of each stretch of passages that look like a licence notice.
+
+    Sums of the weights up to each word give the score of every passage at once.
+    """
+    words, first, starts = word_hashes(texts, WHITE_SPACE | PUNCTUATION)
+    pairs = words.copy()
+    pairs[:-1] = mix(words[:-1] * np.uint64(3) + words[1:])
+    mask = np.uint64(BUCKETS - 1)
+    known = model.known[words & mask] | model.known[pairs & mask]
+    for text, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
+        if not known[a:b].any():
+            continue
+        part = slice(a, b)
+        sums = np.zeros((b - a + 1, model.weights.shape[1]))
+        np.cumsum(model.weights[words[part] & mask] + model.weights[pairs[part] & mask], axis=0, out=sums[1:])
+        hits = np.zeros((b - a + 1, len(FAMILIES)), np.int64)
+        for size in PASSAGES:
+            begin = np.arange(0, max(1, b - a - size + size // 3), size // 3)
+            end = np.minimum(begin + size, b - a)
+            logits = (sums[end] - sums[begin]) / (2 * (end - begin))[:, None] + model.bias
+            row, family = np.nonzero(logits[:, 1:] - logits[:, :1] > model.known_from)
+            # Half a passage more on both sides, since a notice may reach beyond the best passage.
+            np.add.at(hits, (np.maximum(begin[row] - size // 2, 0), family), 1)
+            np.add.at(hits, (np.minimum(end[row] + size // 2, b - a), family), -1)
+        inside = np.cumsum(hits, axis=0)[:-1] > 0
+        edges = np.flatnonzero(np.diff(inside.any(1), prepend=False, append=False))
+        for begin, end in edges.reshape(-1, 2):
+            stop = starts[a + end] if a + end < b else texts.bounds[text + 1]
+            yield text, int(starts[a + begin]), int(stop), [FAMILIES[i] for i in np.flatnonzero(inside[begin:end].any(0))]
 
 
 def find_licences(docs: DataFrame, sample_docs: int = 400) -> DataFrame:
     """(doc_id, families, notices) for each row of ``docs``.
 
-    ``notices`` lists each licence notice with its family, the character span
-    of its paragraph and the share of the known notice that it holds;
-    ``families`` the distinct families.  Null and empty texts have none, other
+    ``notices`` lists each licence notice with its family, its character span
+    and the share of the known notice that it holds; ``families`` the distinct families.  Null and empty texts have none, other
     columns are ignored, and an empty table gives no rows.  Ordinary paragraphs
-    for training come from the ``sample_docs`` documents with the smallest id hashes.
+    for training come from the ``sample_docs`` documents with the smallest id
+    hashes: ``ORDINARY_LINES`` distinct lines of at most ``LINE_CHARS`` characters.
     """
     sample = docs.filter("text is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(sample_docs)
     lines = docs.join(F.broadcast(sample), "doc_id").select(F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.filter(F.length("line").between(1, 2000)).groupBy("line").count()
-    ordinary = [r["line"] for r in lines.orderBy(F.xxhash64("line"), "line").limit(3000).collect()]
+    lines = lines.filter(F.length("line").between(1, LINE_CHARS)).groupBy("line").count()
+    ordinary = [r["line"] for r in lines.orderBy(F.xxhash64("line"), "line").limit(ORDINARY_LINES).collect()]
     model = docs.sparkSession.sparkContext.broadcast(fit(ordinary))
     notice = pa.struct([("family", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("coverage", pa.float64())])
 
@@ -192,25 +251,12 @@ def find_licences(docs: DataFrame, sample_docs: int = 400) -> DataFrame:
         for batch in batches:
             found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for texts in chunks(batch.column(1)):
-                margins = model.value.margins(texts)
-                likely = np.flatnonzero(margins.max(1, initial=-np.inf) > model.value.known_from)
-                if not len(likely):
-                    continue
-                _, _, starts = word_hashes(texts, WHITE_SPACE | PUNCTUATION)
-                first = _means(texts, np.zeros((BUCKETS, 1), np.float32))[1]
-                breaks = np.union1d(np.flatnonzero(texts.data == 10), texts.bounds[1:])
-                for i in likely:
-                    word = starts[first[i]]
-                    doc = int(np.searchsorted(texts.bounds, word, side="right")) - 1
-                    raw = texts.data[texts.bounds[doc] : texts.bounds[doc + 1]].tobytes()
-                    begin = raw.rfind(b"\n", 0, word - texts.bounds[doc]) + 1
-                    end = int(breaks[np.searchsorted(breaks, word)] - texts.bounds[doc])
-                    families = [FAMILIES[j] for j in np.flatnonzero(margins[i] > model.value.known_from)]
-                    line = raw[begin:end].decode()
-                    if hit := confirmed(line, families):
-                        at = len(raw[:begin].decode())
-                        found[texts.first + doc].append(
-                            {"family": hit[0], "start": at, "end": at + len(line), "coverage": hit[1]}
+                for text, begin, end, families in likely_passages(texts, model.value):
+                    at = texts.bounds[text]
+                    for family, start, stop, share in confirmed(texts.data[begin:end].tobytes().decode(), families):
+                        before = len(texts.data[at:begin].tobytes().decode())
+                        found[texts.first + text].append(
+                            {"family": family, "start": before + start, "end": before + stop, "coverage": share}
                         )
             families = [sorted({n["family"] for n in notices}) for notices in found]
             columns = [batch.column(0), pa.array(families, pa.list_(pa.string())), pa.array(found, pa.list_(notice))]
