@@ -20,7 +20,7 @@ from funnelkit.operators.quality import row_counts
 from funnelkit.runtime import join
 from funnelkit.schemas import RAW_TABLES
 from funnelkit.sources.csv import parse_csv_lines, read_csv_file
-from funnelkit.sources.tables import write_tables
+from funnelkit.sources.tables import move, write_tables
 
 HEADER_LINE = 1
 
@@ -43,7 +43,9 @@ def _stage_and_replace(
     staging = join(dest, f"_staging-{uuid.uuid4().hex[:12]}")
     try:
         write_tables(parsed, staging)
-        write_tables({t: spark.read.parquet(join(staging, t)) for t in parsed}, dest)
+        # A new table's files move into place; only an existing table is written again.
+        kept = [t for t in parsed if not move(spark, join(staging, t), join(dest, t))]
+        write_tables({t: spark.read.parquet(join(staging, t)) for t in kept}, dest)
     finally:
         _remove_own_folder(spark, staging)
     stored = {t: spark.read.parquet(join(dest, t)) for t in parsed}

@@ -22,6 +22,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder; false, and nothing done, if the target exists."""
+    if _exists(spark, target):
+        return False
+    old, new = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    return bool(old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new))
+
+
 def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
     """Path of table ``name`` under ``base_dir``: ``name.parquet`` if present, else ``name``."""
     with_ext = join(base_dir, f"{name}.parquet")
