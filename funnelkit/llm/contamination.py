@@ -31,6 +31,11 @@ WORD = (
 )
 
 
+def word_count(text: str | Column) -> Column:
+    """Number of words of a text; null for null."""
+    return F.size(F.regexp_extract_all(text, F.lit(WORD), 0))
+
+
 def _windows(df: DataFrame, width: int, least: int, *keep: str) -> DataFrame:
     """One row per word position with the hashes ``w0``, ``w1`` ... of ``width`` words, null after the text's end.
 

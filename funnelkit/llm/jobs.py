@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,19 @@ from funnelkit.llm.secrets import find_secrets
 from funnelkit.llm.storage import table
 from funnelkit.llm.whitening import whiten
 
-#: Spark setting with the secret that pseudonyms depend on; set your own to keep them private.
+#: Spark setting with the secret that pseudonyms depend on.
 PSEUDONYM_KEY = "spark.funnelkit.pseudonymKey"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(PSEUDONYM_KEY, "funnelkit")
+    """The secret of the session's settings.
+
+    Where none is set, the session gets a random one.  Its pseudonyms can't be
+    undone later, and they link documents within this session only.
+    """
+    if not spark.conf.get(PSEUDONYM_KEY, ""):
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY)
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def _day(value: Column) -> tuple[Column, Column]:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Another date in the same notation."""
+    """Another date in the same notation; days and months without leading zeros stay so."""
     small, large = DAY_HALVES
     mark = F.regexp_extract(value, r"\D", 0)
     day, is_month_first = _day(value)
@@ -131,7 +131,9 @@ def _date(value: Column, key: str) -> Column:
         F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn,
         lambda s: F.date_add(F.lit(FIRST_DAY).cast("date"), (s["a"] * large + s["b"]).cast("int")),
     )
-    year, month, date = (F.date_format(moved, x) for x in ("yyyy", "MM", "dd"))
+    bare = value.rlike(r"(?:^|\D)[1-9]\D")
+    year = F.date_format(moved, "yyyy")
+    month, date = (F.when(bare, F.date_format(moved, x)).otherwise(F.date_format(moved, x * 2)) for x in "Md")
     return (
         F.when(mark == "-", F.concat(year, mark, month, mark, date))
         .when(is_month_first, F.concat(month, mark, date, mark, year))
