@@ -31,10 +31,10 @@ from funnelkit.operators import (
     slicing,
     visitors,
 )
-from funnelkit.plans import refresh, star
+from funnelkit.plans import incremental, quarantine, refresh, star
 from funnelkit.runtime import fresh_dir, join
 from funnelkit.schemas import DEFAULT_STORAGE_NAMES, RAW_TABLES, raw_columns, raw_struct
-from funnelkit.sources.load import load_raw_lines
+from funnelkit.sources.load import load_raw_lines, raw_lines_table
 from funnelkit.sources.tables import read_raw, read_table, table_path
 from funnelkit.streaming import ingest, rollups
 
@@ -119,6 +119,22 @@ def raw_table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.table_previews(tables)
 
 
+def quarantine_bad_rows(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Store the raw rows as clean ones with valid keys and quarantined ones with a reason; their counts."""
+    return quarantine.quarantine_bad_rows(spark, _raw_tables(spark, data_dir), dest or fresh_dir(spark, "quarantine"))
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Merge the upload in raw_file_lines into tables stored by month; row counts per star table and month.
+
+    The first run on a ``dest`` stores the raw tables of ``data_dir`` there.
+    """
+    store = incremental.MonthlyStore(spark, dest or fresh_dir(spark, "monthly"))
+    store.create(_raw_tables(spark, data_dir))
+    lines = read_table(spark, data_dir, LINES_TABLE)
+    return store.merge({t: raw_lines_table(lines, t) for t in RAW_TABLES})
+
+
 def end_to_end_refresh(
     spark: SparkSession, data_dir: str, dest: str | None = None
 ) -> DataFrame:

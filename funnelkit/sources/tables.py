@@ -15,7 +15,7 @@ from funnelkit.runtime import join
 from funnelkit.schemas import DEFAULT_STORAGE_NAMES
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -24,7 +24,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def move(spark: SparkSession, source: str, target: str) -> bool:
     """Rename a folder; false, and nothing done, if the target exists."""
-    if _exists(spark, target):
+    if exists(spark, target):
         return False
     old, new = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
     return bool(old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new))
@@ -33,10 +33,10 @@ def move(spark: SparkSession, source: str, target: str) -> bool:
 def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
     """Path of table ``name`` under ``base_dir``: ``name.parquet`` if present, else ``name``."""
     with_ext = join(base_dir, f"{name}.parquet")
-    if _exists(spark, with_ext):
+    if exists(spark, with_ext):
         return with_ext
     plain = join(base_dir, name)
-    return plain if _exists(spark, plain) else with_ext
+    return plain if exists(spark, plain) else with_ext
 
 
 def read_table(
