@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.llm.storage import broadcast_if_small, stored
@@ -88,24 +88,33 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
         .agg(F.min(F.struct(F.xxhash64("h"), "h"))["h"].alias("h"))
         .select("item_id", "size_class", "h")
     )
-    slots = sketch.groupBy("item_id", "size_class").agg(F.count("*").alias("slots"))
-    wanted = broadcast_if_small(sketch.select("h").distinct(), BROADCAST_ROWS)
-    met = _shingles(docs, widths).join(wanted, "h", "left_semi").distinct()
     # Small items have all shingles in their sketch; of larger ones, a document over the threshold holds far more than a third of it.
     few = F.when(F.col("size_class") <= WHOLE_CLASS, F.ceil(F.col("slots") * percent / 100)).otherwise(
         F.greatest(F.lit(1), F.floor(F.col("slots") * percent / 100 / 3))
     )
+    slots = sketch.groupBy("item_id", "size_class").agg(F.count("*").alias("slots")).select("item_id", "slots", few.alias("few"))
+    wanted = broadcast_if_small(sketch.select("h").distinct(), BROADCAST_ROWS)
+    met = stored(_shingles(docs, widths).join(wanted, "h", "left_semi").distinct())
+    # A document with enough of an item's hashes has one of its rarest slots - few + 1,
+    # so a phrase that many items share brings no document together with all of them.
+    rarity = sketch.groupBy("h").agg(F.count("*").alias("items"))
+    order = Window.partitionBy("item_id").orderBy("items", "h")
+    rarest = (
+        sketch.join(rarity, "h").withColumn("place", F.row_number().over(order))
+        .join(slots, "item_id").filter(F.col("place") <= F.col("slots") - F.col("few") + 1).select("item_id", "h")
+    )
     candidates = stored(
-        met.join(sketch, "h").groupBy("doc_id", "item_id").agg(F.count("*").alias("matched"))
-        .join(slots, "item_id").filter(F.col("matched") >= few).select("doc_id", "item_id")
+        met.join(rarest, "h").select("doc_id", "item_id").distinct()
+        .join(sketch.select("item_id", "h"), "item_id").join(met, ["doc_id", "h"])
+        .groupBy("doc_id", "item_id").agg(F.count("*").alias("matched"))
+        .join(slots, "item_id").filter(F.col("matched") >= F.col("few")).select("doc_id", "item_id")
     )
     texts = docs.join(broadcast_if_small(candidates.select("doc_id").distinct(), BROADCAST_ROWS), "doc_id", "left_semi")
     known = broadcast_if_small(parts.select("h").distinct(), BROADCAST_ROWS)
     full = _shingles(texts, widths).join(known, "h", "left_semi").distinct()
     return (
-        full.join(parts, "h")
+        candidates.join(parts, "item_id").join(full, ["doc_id", "h"])
         .groupBy("doc_id", "item_id").agg(F.count("*").alias("held"))
-        .join(candidates, ["doc_id", "item_id"], "left_semi")
         .join(sizes, "item_id")
         .filter(100 * F.col("held") >= percent * F.col("size"))
         .select("doc_id", "item_id", (F.col("held") / F.col("size")).alias("containment"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.llm.storage import is_held_out
@@ -111,16 +111,22 @@ def fit(texts: list[str], labels: np.ndarray, vocabulary: int = 5000, dim: int =
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> Model | None:
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, sample_chars: int = 100_000_000) -> Model | None:
     """Fit on at most ``sample_rows`` labelled documents that are not held out.
 
-    The sample takes the smallest hashes of the ids.  Without labelled
-    documents of both kinds there is no model.
+    The sample takes the smallest hashes of the ids, up to ``sample_chars``
+    characters in all; texts of over a hundredth of that come last.  Without
+    labelled documents of both kinds there is no model.
     """
     rows = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out())
     rows = rows.groupBy("doc_id").agg(F.max("quality").alias("label"))
     rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    found = docs.select("doc_id", "text").join(F.broadcast(rows), "doc_id").select("doc_id", "text", "label").collect()
+    found = docs.select("doc_id", "text").join(F.broadcast(rows), "doc_id").select("doc_id", "text", "label")
+    # One task adds up the lengths of these few rows, one row at a time.
+    size = F.coalesce(F.length("text"), F.lit(0)).cast("long")
+    order = Window.orderBy(size > sample_chars // 100, F.xxhash64("doc_id"), "doc_id", "text")
+    total = F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = found.withColumn("total", total).filter(F.col("total") <= sample_chars).drop("total").collect()
     found.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
     y = np.array([r["label"] for r in found])
     return fit([r["text"] or "" for r in found], y) if len(set(y.tolist())) == 2 else None

@@ -88,8 +88,13 @@ def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, in
     base += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     base.sort()
     tested = []
+    # Both lists run from left to right, so one walk finds the strings apart from all known forms.
+    passed = covered = 0
     for m in UNBROKEN.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, _, end in base):
+        while passed < len(base) and base[passed][0] < m.end():
+            covered = max(covered, base[passed][2])
+            passed += 1
+        if covered <= m.start():
             tested.append((m.start(), m.end(), (m.end() - m.start()).bit_length(), surprise(m[0])))
     return base, tested
 
