@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.classify import PAID_SEARCH_TYPES
 from funnelkit.functions.numeric import pct_change, round_ratio
+from funnelkit.operators.hub import REACHED_FLAGS
 
 ENGAGED_MIN_PAGEVIEWS = 2
 BOUNCE_PAGEVIEWS = 1
@@ -44,6 +45,7 @@ def component_aggregates(
         "total_orders": F.sum(orders),
         "desktop_orders": F.sum(F.when(F.lower(device) == "desktop", orders).otherwise(0)),
         "mobile_orders": F.sum(F.when(F.lower(device) == "mobile", orders).otherwise(0)),
+        **{f"{flag}_sessions": F.count_if(F.col(flag)) for flag, _ in REACHED_FLAGS},
     }
 
 
@@ -113,9 +115,12 @@ def measure_column(name: str) -> Column:
 def component_table(
     rollup: DataFrame, by: list[str | Column], measures: Iterable[str]
 ) -> DataFrame:
-    """Group the hub and aggregate the components the measures need."""
-    aggs = component_aggregates()
+    """Group the hub, or a summary of it, and aggregate the components the measures need."""
     needed = components_of(measures)
+    if "total_sessions" in rollup.columns:
+        aggs = {c: F.coalesce(F.sum(c), F.lit(0)) for c in needed}
+    else:
+        aggs = component_aggregates()
     return rollup.groupBy(*by).agg(*[aggs[c].alias(c) for c in needed])
 
 

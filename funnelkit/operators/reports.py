@@ -1,6 +1,7 @@
 """The dashboard's report tables, each as the DataFrame behind one visual.
 
-Every report reads the session hub (``hub.session_rollup``).  Grouped reports
+Every report reads the session hub (``hub.session_rollup``) or, if it only adds
+up counts, a summary of it (``summary.session_summary``).  Grouped reports
 aggregate the hub with a partial (map-side) step, so the shuffled data is one
 row per group and task.  Shares of a total use a window only after the
 aggregation, where the rows are already few.  Funnels are computed in one
@@ -22,8 +23,29 @@ from funnelkit.operators.hub import REACHED_FLAGS
 SOURCE = "traffic_source_type"
 
 
+# Dimensions derived from the hub's columns; a summary of the hub holds them already.
+LABELS = {
+    "session_type": lambda: classify.session_type("is_repeat_session"),
+    "entry_label": lambda: classify.entry_label("entry_url"),
+    "hour_period": lambda: classify.hour_period("session_hour"),
+    "period_sort_order": lambda: classify.hour_period_order("session_hour"),
+    "day_name": lambda: dates.day_name("session_date"),
+    "day_sort_order": lambda: dates.weekday_number("session_date"),
+    "has_order": lambda: F.col("orders") > 0,
+}
+
+
+def labelled(rollup: DataFrame, *names: str) -> DataFrame:
+    """The hub with the named derived dimensions added where it lacks them."""
+    return rollup.withColumns({n: LABELS[n]() for n in names if n not in rollup.columns})
+
+
 def _dated(rollup: DataFrame) -> DataFrame:
-    return rollup.where(F.col("session_date").isNotNull())
+    return rollup.where(F.col("session_month").isNotNull())
+
+
+def _counts(rollup: DataFrame, *by: str | Column) -> DataFrame:
+    return M.component_table(rollup, list(by), ["total_sessions"])
 
 
 def share_of_total(count_col: str, within: list[str] | None = None) -> Column:
@@ -58,7 +80,7 @@ def funnel_kpis(rollup: DataFrame) -> DataFrame:
 
 def sessions_by_device(rollup: DataFrame) -> DataFrame:
     """Sessions per device type and each device's share of all sessions."""
-    counts = rollup.groupBy("device_type").agg(F.count(F.lit(1)).alias("total_sessions"))
+    counts = _counts(rollup, "device_type")
     return counts.select(
         "device_type", "total_sessions", share_of_total("total_sessions").alias("pct_of_total")
     )
@@ -66,32 +88,18 @@ def sessions_by_device(rollup: DataFrame) -> DataFrame:
 
 def sessions_by_month_source(rollup: DataFrame) -> DataFrame:
     """Sessions per calendar month and channel."""
-    return (
-        _dated(rollup)
-        .groupBy(F.col("session_month").alias("month"), SOURCE)
-        .agg(F.count(F.lit(1)).alias("total_sessions"))
-    )
+    return _counts(_dated(rollup), F.col("session_month").alias("month"), SOURCE)
 
 
 def sessions_by_month_type(rollup: DataFrame) -> DataFrame:
     """Sessions per calendar month, split into new and repeat sessions."""
-    return (
-        _dated(rollup)
-        .groupBy(
-            F.col("session_month").alias("month"),
-            classify.session_type("is_repeat_session").alias("session_type"),
-        )
-        .agg(F.count(F.lit(1)).alias("total_sessions"))
-    )
+    typed = labelled(_dated(rollup), "session_type")
+    return _counts(typed, F.col("session_month").alias("month"), "session_type")
 
 
 def sessions_by_source(rollup: DataFrame) -> DataFrame:
     """Sessions per channel, largest first."""
-    return (
-        rollup.groupBy(SOURCE)
-        .agg(F.count(F.lit(1)).alias("total_sessions"))
-        .orderBy(F.desc("total_sessions"), SOURCE)
-    )
+    return _counts(rollup, SOURCE).orderBy(F.desc("total_sessions"), SOURCE)
 
 
 def engagement_by_source(rollup: DataFrame) -> DataFrame:
@@ -116,11 +124,8 @@ def new_session_pct_by_source(rollup: DataFrame) -> DataFrame:
 
 def source_seasonality(rollup: DataFrame) -> DataFrame:
     """Each channel's sessions by month of the year, as a share of the channel."""
-    counts = (
-        _dated(rollup)
-        .groupBy(SOURCE, F.month("session_date").cast("int").alias("month_number"))
-        .agg(F.count(F.lit(1)).alias("total_sessions"))
-    )
+    month_number = F.month("session_month").cast("int").alias("month_number")
+    counts = _counts(_dated(rollup), SOURCE, month_number)
     return counts.select(
         SOURCE,
         "month_number",
@@ -137,21 +142,24 @@ def source_seasonality_wide(rollup: DataFrame) -> DataFrame:
     )
 
 
+# Sessions that entered and that reached each later stage.
+FUNNEL_COUNTS = ("total_sessions", *[f"{flag}_sessions" for flag, _ in REACHED_FLAGS])
+
+
 def _funnel_rows(agg: DataFrame, keys: list[str]) -> DataFrame:
     """Stage rows from one row of stage counts per group."""
-    stage_counts = ["__entry"] + [f"__{flag}" for flag, _ in REACHED_FLAGS]
     stages = []
     for i, (order, name, _) in enumerate(FUNNEL_STAGES):
-        prev = F.col(stage_counts[i - 1]) if i > 0 else F.lit(None).cast("bigint")
+        prev = F.col(FUNNEL_COUNTS[i - 1]) if i > 0 else F.lit(None).cast("bigint")
         stages.append(
             F.struct(
                 F.lit(order).cast("int").alias("stage_order"),
                 F.lit(name).alias("stage_name"),
-                F.col(stage_counts[i]).alias("stage_sessions"),
+                F.col(FUNNEL_COUNTS[i]).alias("stage_sessions"),
                 prev.alias("previous"),
             )
         )
-    exploded = agg.select(*keys, "__entry", F.explode(F.array(*stages)).alias("s"))
+    exploded = agg.select(*keys, FUNNEL_COUNTS[0], F.explode(F.array(*stages)).alias("s"))
     prev = F.col("s.previous")
     cur = F.col("s.stage_sessions")
     return exploded.select(
@@ -159,27 +167,20 @@ def _funnel_rows(agg: DataFrame, keys: list[str]) -> DataFrame:
         "s.stage_order",
         "s.stage_name",
         cur.alias("stage_sessions"),
-        pct(cur, F.col("__entry")).alias("pct_of_entry"),
+        pct(cur, F.col(FUNNEL_COUNTS[0])).alias("pct_of_entry"),
         pct(cur, prev).alias("step_rate"),
         pct(prev - cur, prev).alias("drop_off_rate"),
     )
 
 
-def _funnel_aggregates() -> list[Column]:
-    return [F.count(F.lit(1)).alias("__entry")] + [
-        F.count_if(F.col(flag)).alias(f"__{flag}") for flag, _ in REACHED_FLAGS
-    ]
-
-
 def funnel(rollup: DataFrame) -> DataFrame:
     """Six-stage funnel: sessions per stage, share of entry, step rate, drop-off."""
-    return _funnel_rows(rollup.agg(*_funnel_aggregates()), []).orderBy("stage_order")
+    return _funnel_rows(M.component_table(rollup, [], FUNNEL_COUNTS), []).orderBy("stage_order")
 
 
 def funnel_by_source(rollup: DataFrame) -> DataFrame:
     """The six-stage funnel within each channel."""
-    agg = rollup.groupBy(SOURCE).agg(*_funnel_aggregates())
-    return _funnel_rows(agg, [SOURCE])
+    return _funnel_rows(M.component_table(rollup, [SOURCE], FUNNEL_COUNTS), [SOURCE])
 
 
 def conversion_by_month_device(rollup: DataFrame) -> DataFrame:
@@ -206,7 +207,7 @@ def conversion_bounce_by_source(rollup: DataFrame) -> DataFrame:
 def conversion_by_entry_page(rollup: DataFrame) -> DataFrame:
     """Sessions, conversion and bounce rate per landing page label."""
     return M.summarize(
-        rollup.withColumn("entry_label", classify.entry_label("entry_url")),
+        labelled(rollup, "entry_label"),
         ["entry_label"],
         ["total_sessions", "conversion_rate", "bounce_rate"],
     )
@@ -214,24 +215,16 @@ def conversion_by_entry_page(rollup: DataFrame) -> DataFrame:
 
 def conversion_by_hour_period(rollup: DataFrame) -> DataFrame:
     """Sessions and conversion rate per period of the day."""
-    labelled = rollup.withColumn("hour_period", classify.hour_period("session_hour")).withColumn(
-        "period_sort_order", classify.hour_period_order("session_hour")
-    )
-    return M.summarize(
-        labelled, ["hour_period", "period_sort_order"], ["total_sessions", "conversion_rate"]
-    )
+    keys = ["hour_period", "period_sort_order"]
+    return M.summarize(labelled(rollup, *keys), keys, ["total_sessions", "conversion_rate"])
 
 
 def weekday_performance(rollup: DataFrame) -> DataFrame:
     """New-session share, sessions and conversion per weekday, Monday first."""
-    labelled = (
-        _dated(rollup)
-        .withColumn("day_name", dates.day_name("session_date"))
-        .withColumn("day_sort_order", dates.weekday_number("session_date"))
-    )
+    keys = ["day_name", "day_sort_order"]
     return M.summarize(
-        labelled,
-        ["day_name", "day_sort_order"],
+        labelled(rollup, *keys).where(F.col("day_name").isNotNull()),
+        keys,
         ["new_session_pct", "total_sessions", "conversion_rate"],
     ).orderBy("day_sort_order")
 
@@ -239,7 +232,7 @@ def weekday_performance(rollup: DataFrame) -> DataFrame:
 def pageviews_by_outcome(rollup: DataFrame) -> DataFrame:
     """Pageviews per session for sessions with and without an order."""
     return M.summarize(
-        rollup.withColumn("has_order", F.col("orders") > 0),
+        labelled(rollup, "has_order"),
         ["has_order"],
         ["total_sessions", "events_per_session"],
     )
@@ -320,11 +313,9 @@ DASHBOARD_REPORTS = {
 }
 
 
-
 def funnel_by_entry_page(rollup: DataFrame) -> DataFrame:
     """The six-stage funnel within each landing page label, for lander tests."""
-    labelled = rollup.withColumn("entry_label", classify.entry_label("entry_url"))
-    agg = labelled.groupBy("entry_label").agg(*_funnel_aggregates())
+    agg = M.component_table(labelled(rollup, "entry_label"), ["entry_label"], FUNNEL_COUNTS)
     return _funnel_rows(agg, ["entry_label"])
 
 

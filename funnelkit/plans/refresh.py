@@ -1,9 +1,8 @@
 """Dashboard refresh and the end-to-end run from an upload to report tables.
 
-The session hub is written once and every report reads the stored hub, so
-the eighteen reports do not each recompute the pageview aggregation; the
-write also cuts the lineage, so a lost executor re-reads the hub instead of
-recomputing it.  Every table is written with overwrite: a rerun after a stop
+The session hub is written once, and one pass over it gives a small summary
+from which all reports but the distinct visitors are computed.  The writes also
+cut the lineage, so a lost executor re-reads a table instead of recomputing it.  Every table is written with overwrite: a rerun after a stop
 at any stage ends with identical tables.
 """
 
@@ -19,6 +18,7 @@ from funnelkit.operators import quality
 from funnelkit.operators.hub import session_rollup
 from funnelkit.operators.reports import DASHBOARD_REPORTS
 from funnelkit.operators.slicing import filter_sessions
+from funnelkit.operators.summary import REPORT_GROUPINGS, for_report, session_summary
 from funnelkit.plans.star import build_star, log_checks, read_raw_tables, star_checks
 from funnelkit.runtime import join
 from funnelkit.schemas import RAW_TABLES
@@ -26,6 +26,7 @@ from funnelkit.sources.load import load_raw_files, load_raw_lines
 from funnelkit.sources.tables import write_table, write_tables
 
 HUB_TABLE = "session_rollup"
+SUMMARY_TABLE = "session_summary"
 
 # Key columns of the reports; a report not named here has one row per channel.
 REPORT_KEYS = {
@@ -54,9 +55,20 @@ def store_session_rollup(spark: SparkSession, raw: dict[str, DataFrame], path: s
     return spark.read.parquet(path)
 
 
+def dashboard_reports(spark: SparkSession, hub: DataFrame, dest: str) -> dict[str, DataFrame]:
+    """The eighteen reports of a stored hub, by name; its summary is stored under ``dest``."""
+    path = join(dest, SUMMARY_TABLE)
+    write_table(session_summary(hub).coalesce(1), path)
+    summary = spark.read.parquet(path)
+    return {
+        name: report(for_report(summary, name) if name in REPORT_GROUPINGS else hub)
+        for name, report in DASHBOARD_REPORTS.items()
+    }
+
+
 def refresh_dashboard_tables(spark: SparkSession, hub: DataFrame, dest: str) -> DataFrame:
     """Write the eighteen report tables under ``dest``; returns their stored row counts."""
-    write_tables({name: report(hub) for name, report in DASHBOARD_REPORTS.items()}, dest)
+    write_tables(dashboard_reports(spark, hub, dest), dest)
     stored = {name: spark.read.parquet(join(dest, name)) for name in DASHBOARD_REPORTS}
     return quality.row_counts(stored).withColumnRenamed("table_name", "report_name")
 
@@ -92,15 +104,13 @@ def sliced_dashboard(
     history = spark.read.parquet(path)
     dated = filter_sessions(history, start, end)
     out = None
-    for name, report in DASHBOARD_REPORTS.items():
+    for name, table in dashboard_reports(spark, dated, dest).items():
         if name in PERIOD_REPORTS:
-            table = report(history)
+            table = DASHBOARD_REPORTS[name](history)
             if start is not None:
                 table = table.where(F.col("month") >= F.lit(start.replace(day=1)))
             if end is not None:
                 table = table.where(F.col("month") <= F.lit(end))
-        else:
-            table = report(dated)
         rows = _measures(name, table)
         out = rows if out is None else out.unionByName(rows)
     return out
