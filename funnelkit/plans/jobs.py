@@ -13,6 +13,7 @@ and a stream resumes where it stopped.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from funnelkit.operators import (
     visitors,
 )
 from funnelkit.plans import incremental, quarantine, refresh, star
+from funnelkit.plans.session_store import SessionStore
 from funnelkit.runtime import fresh_dir, join
 from funnelkit.schemas import DEFAULT_STORAGE_NAMES, RAW_TABLES, raw_columns, raw_struct
 from funnelkit.sources.load import load_raw_lines, raw_lines_table
@@ -290,6 +292,21 @@ def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hub(spark, data_dir)
 
 
+def bucketed_session_rollup(
+    spark: SparkSession, data_dir: str, dest: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store the raw tables in buckets by session; the session hub, joined from them without a shuffle.
+
+    By default there are as many buckets as the session has shuffle partitions.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = SessionStore(spark, f"shop_{uuid.uuid4().hex[:12]}", dest or fresh_dir(spark, "session-store"))
+    store.create(_raw_tables(spark, data_dir), buckets)
+    return store.by_session(
+        lambda t: hub.session_rollup(t["website_sessions"], t["website_pageviews"], t["orders"])
+    )
+
+
 def sessions_in_slice(
     spark: SparkSession,
     data_dir: str,
