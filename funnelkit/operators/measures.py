@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.classify import PAID_SEARCH_TYPES
@@ -140,14 +140,24 @@ def fill_periods(
 ) -> DataFrame:
     """Every period from the first to the last, with components and lagged components.
 
-    ``per_period`` has one row per period that has data.  Its rows are packed
-    into one map keyed by period; the number of entries is bounded by the
-    calendar span (12 a year for months), not by the data volume.  Exploding
-    the period sequence then gives a gap-free table in one pass: an empty
-    period has 0 in every component, and ``lags`` adds, for each suffix, the
-    components of the period that many steps earlier (null before the first
-    period).  No self-join and no window is needed.
+    ``per_period`` has one row per period that has data; an empty period gets 0
+    in every component.  Without ``lags`` each row also gives the empty periods
+    up to the next row.  ``lags`` adds, for each suffix, the components of the
+    period that many steps earlier (null before the first period).  For these
+    the rows are packed into one map keyed by period, so use lags with months,
+    of which a calendar has few.  Neither way reads ``per_period`` twice.
     """
+    if not lags:
+        # One row per period at most, so the window over all of them is small.
+        following = F.lead(period).over(Window.orderBy(period))
+        last = F.add_months(following, -1) if step == "MONTH" else F.date_sub(following, 1)
+        spans = per_period.where(F.col(period).isNotNull()).withColumns({"__start": F.col(period), "__last": last})
+        every = F.sequence("__start", F.coalesce("__last", "__start"), F.expr(f"INTERVAL 1 {step}"))
+        filled = spans.drop(period).withColumn(period, F.explode(every))
+        has_data = F.col(period) == F.col("__start")
+        return filled.select(
+            period, *[F.coalesce(F.when(has_data, F.col(c)), F.lit(0)).cast("bigint").alias(c) for c in needed]
+        )
     packed = per_period.agg(
         F.min(period).alias("__lo"),
         F.max(period).alias("__hi"),
@@ -164,7 +174,7 @@ def fill_periods(
 
     cols: list[Column] = [F.col(period)]
     cols += [value_at(F.col(period), c).alias(c) for c in needed]
-    for suffix, back in (lags or {}).items():
+    for suffix, back in lags.items():
         if step == "MONTH":
             earlier = F.add_months(F.col(period), -back)
         else:

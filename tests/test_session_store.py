@@ -29,8 +29,8 @@ def store(spark, odd, tmp_path_factory):
     hits = raw["website_pageviews"]
     one = hits.where("website_session_id is not null and created_at is not null").limit(1)
     first = -1_000_000_000
-    copies = spark.range(first, first + hits.count()).select(F.col("id").alias("website_pageview_id"))
-    crawler = copies.crossJoin(one.drop("website_pageview_id")).select(*hits.columns)
+    ids = F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(first + hits.count() - 1).cast("bigint")))
+    crawler = one.withColumn("website_pageview_id", ids).select(*hits.columns)
     raw["website_pageviews"] = hits.unionByName(crawler).cache()
     return raw, SessionStore(spark, "odd_shop", str(tmp_path_factory.mktemp("store"))).create(raw, BUCKETS)
 
