@@ -8,10 +8,12 @@ same checkpoint once the rest have landed.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 
 from funnelkit import sqlref
+from funnelkit.plans import jobs
 from funnelkit.schemas import raw_struct
 from funnelkit.sources.load import load_raw_lines
 from funnelkit.streaming import ingest, rollups
@@ -121,3 +123,22 @@ def test_csv_files_landing_as_a_stream(spark, tmp_path):
     ingest.start_append(ingest.csv_text_stream(spark, str(landing)), table, checkpoint).awaitTermination()
     rows = sorted(tuple(r) for r in spark.read.parquet(table).select("website_pageview_id", "pageview_url").collect())
     assert rows == [(1, "/home"), (2, "/cart"), (3, " x "), (3, " x ")]
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, tmp_path):
+    # Made-up upload lines, pageviews and sessions, each table a folder of several files.
+    def store(table, schema, rows):
+        spark.createDataFrame(rows, schema).repartition(2).write.parquet(str(tmp_path / f"{table}.parquet"))
+
+    at, name = datetime(2013, 1, 1, 8), "website_pageviews.csv"
+    store("raw_file_lines", ingest.LINES_SCHEMA, [
+        (name, 1, "header"), (name, 2, "1,2013-01-01 08:00:00,7,/home"), (name, 3, "2,2013-01-01 08:00:05,7,/cart"),
+        ("products.csv", 2, "1,2013-01-01 08:00:00,x"),
+    ])
+    store("website_pageviews", raw_struct("website_pageviews"), [(1, at, 7, "/home"), (2, at, 7, "/cart"), (3, at, 8, "/home")])
+    store("website_sessions", raw_struct("website_sessions"), [(i, at, *[None] * 7) for i in (7, 8)])
+    lines = jobs.streaming_raw_ingest(spark, str(tmp_path)).collect()
+    assert sorted((r.website_pageview_id, r.pageview_url) for r in lines) == [(1, "/home"), (2, "/cart")]
+    hits = jobs.streaming_session_rollup(spark, str(tmp_path)).collect()
+    assert sorted((r.website_session_id, r.pageviews) for r in hits) == [(7, 2), (8, 1)]
+    assert [r.sessions for r in jobs.streaming_daily_sessions_by_source(spark, str(tmp_path)).collect()] == [2]
