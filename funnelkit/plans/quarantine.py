@@ -31,6 +31,10 @@ ORDER = ("products", "website_sessions", "website_pageviews", "orders", "order_i
 MORE_KEYS = {"order_items": ["order_id"], "order_item_refunds": ["order_item_id"]}
 #: Copies of one row that a task unfolds at a time.
 COPIES = 65_536
+#: Keys that every task may hold in memory; more are met in a shuffle.
+HELD_KEYS = 1_000_000
+#: Parts over which that shuffle deals the rows of one key.
+PARTS = 32
 
 
 def _sortable(columns: list[str]) -> F.Column:
@@ -46,28 +50,48 @@ def _unfold_copies(rows: DataFrame, columns: list[str]) -> DataFrame:
     return blocks.select(*columns, "status", F.explode(F.sequence("block", end)).alias("copy"))
 
 
+def _mark(rows: DataFrame, column: str, keys: DataFrame, name: str) -> DataFrame:
+    """``rows`` with ``name``: true where ``column`` holds one of the distinct ``keys``, else null."""
+    keys = keys.select(F.col(keys.columns[0]).alias("held_key"), F.lit(True).alias(name))
+    same = F.col(column) == F.col("held_key")
+    if keys.count() <= HELD_KEYS:
+        return rows.join(F.broadcast(keys), same, "left").drop("held_key")
+    # Dealt by key alone, all hits of a busy session would meet in one task.
+    keys = keys.withColumn("key_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    dealt = rows.withColumn("row_part", F.pmod(F.monotonically_increasing_id(), F.lit(PARTS)))
+    return dealt.join(keys, same & (F.col("row_part") == F.col("key_part")), "left").drop("held_key", "key_part", "row_part")
+
+
 def row_status(table: str, rows: DataFrame, clean: dict[str, DataFrame]) -> DataFrame:
-    """``rows`` of a raw table with their ``status``, given the ``clean`` rows of its parents."""
+    """``rows`` of a raw table with their ``status``, given the ``clean`` rows of its parents.
+
+    Only rows that share their key are compared with each other; the rest stay where they were read.
+    """
     columns = rows.columns
     key = columns[0]
     no_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in [key, *MORE_KEYS.get(table, [])]])
+    shared = rows.where(~no_key).groupBy(key).count().where("count > 1").select(key)
+    marked = _mark(rows, key, shared, "shared")
+    alone = marked.where(no_key | F.col("shared").isNull()).select(*columns)
+
     # Counting identical rows first leaves one row for each, however many copies there are.
-    distinct = rows.where(~no_key).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = marked.where(~no_key & F.col("shared")).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     distinct = distinct.withColumn("place", _sortable(columns))
     first = distinct.groupBy(F.col(key).alias("first_key")).agg(F.min("place").alias("first_place"))
-    status = F.when(F.col("place") != F.col("first_place"), "conflicting")
-    checked = distinct.join(first, F.col(key) == F.col("first_key"))
+    compared = distinct.join(first, F.col(key) == F.col("first_key"))
+
     links = [(fk, parent, pk) for child, fk, parent, pk in ORPHAN_KEY_CHECKS.values() if child == table]
+    orphan = F.lit(False)
     for i, (fk, parent, pk) in enumerate(links):
-        # Only key values without a parent meet the rows, so a busy session's key stays one row here.
-        used = rows.select(F.col(fk).alias(f"orphan_{i}")).where(F.col(f"orphan_{i}").isNotNull()).distinct()
-        lost = used.join(clean[parent].select(F.col(pk).alias(f"orphan_{i}")), f"orphan_{i}", "left_anti")
-        checked = checked.join(lost, F.col(fk) == F.col(f"orphan_{i}"), "left")
-        status = status.when(F.col(f"orphan_{i}").isNotNull(), "orphan")
-    checked = checked.withColumn("status", status.otherwise("clean"))
+        used = rows.select(fk).where(F.col(fk).isNotNull()).distinct()
+        lost = used.join(clean[parent].select(F.col(pk).alias(fk)), fk, "left_anti")
+        alone, compared = (_mark(x, fk, lost, f"orphan_{i}") for x in (alone, compared))
+        orphan = orphan | F.col(f"orphan_{i}").isNotNull()
+    valid = F.when(orphan, "orphan").otherwise("clean")
+    alone = alone.select(*columns, F.when(no_key, "null_key").otherwise(valid).alias("status"))
+    compared = compared.withColumn("status", F.when(F.col("place") != F.col("first_place"), "conflicting").otherwise(valid))
     once = F.when(F.col("copy") > 0, "repeated").otherwise(F.col("status"))
-    unfolded = _unfold_copies(checked, columns).select(*columns, once.alias("status"))
-    return rows.where(no_key).withColumn("status", F.lit("null_key")).unionByName(unfolded)
+    return alone.unionByName(_unfold_copies(compared, columns).select(*columns, once.alias("status")))
 
 
 def read_checked(spark: SparkSession, dest: str, table: str) -> DataFrame:

@@ -52,3 +52,22 @@ def test_statuses_by_hand(spark, monkeypatch):
     clean = {"products": products.where("status = 'clean'"), "website_sessions": spark.createDataFrame([], RAW_SCHEMAS["website_sessions"])}
     orders = quarantine.row_status("orders", rows("orders"), clean)
     assert sorted((r.order_id, r.status) for r in orders.collect()) == [(1, "clean"), (2, "orphan"), (2, "repeated")]
+
+
+@pytest.mark.parametrize("held", [1_000_000, 0])
+def test_hits_of_a_busy_session_are_spread_over_tasks(spark, monkeypatch, held):
+    monkeypatch.setattr(quarantine, "HELD_KEYS", held)
+    own = spark.newSession()
+    for name, value in {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "16"}.items():
+        own.conf.set(f"spark.sql.{name}", value)
+    # Made-up hits: half of them in session 1, which is unknown like 100 others; two rows share a key.
+    hits = own.range(0, 40_000, numPartitions=4).selectExpr(
+        "IF(id = 39999, 39998, id) AS website_pageview_id", "timestamp_ntz'2014-01-01 00:00:00' AS created_at",
+        "IF(id < 20000, 1, id) AS website_session_id", "'/home' AS pageview_url",
+    )
+    sessions = own.range(20_100, 40_000).select(F.col("id").alias("website_session_id"))
+    status = quarantine.row_status("website_pageviews", hits, {"website_sessions": sessions})
+    tasks = status.groupBy(F.spark_partition_id().alias("task"), "status").count().collect()
+    assert max(r["count"] for r in tasks) <= 10_000
+    total = {x: sum(r["count"] for r in tasks if r.status == x) for x in {r.status for r in tasks}}
+    assert total == {"orphan": 20_100, "clean": 19_899, "conflicting": 1}
