@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,9 @@ MONTHS_SCHEMA = (
     "rows_before BIGINT, rows_removed BIGINT, rows_added BIGINT, rows_after BIGINT"
 )
 
+#: 64-bit words of the filter that finds the stored rows an upload may concern.
+FILTER_WORDS = 1 << 20
+
 Folders = dict[str, str]
 
 
@@ -50,6 +54,19 @@ def month_of(time: str) -> F.Column:
     return F.coalesce(F.substring(F.col(time).cast("string"), 1, 7), F.lit(NO_MONTH))
 
 
+def _split(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose value of ``column`` may occur in ``keys``, and all others, where it surely does not.
+
+    Each key sets one bit in a table of bounded size that all tasks hold, so rows are told apart without a shuffle.
+    """
+    word = F.pmod(F.xxhash64(column), F.lit(FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, CAST(pmod(xxhash64({column}, 1), 64) AS INT))")
+    bits = keys.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    marked = rows.withColumn("row_word", word).join(F.broadcast(bits), F.col("row_word") == F.col("word"), "left")
+    held = F.coalesce(bit.bitwiseAND(F.col("bits")) != 0, F.lit(False))
+    return marked.where(held).select(*rows.columns), marked.where(~held).select(*rows.columns)
+
+
 def _same(left: DataFrame, right: DataFrame, columns: list[str], how: str) -> DataFrame:
     """Semi or anti join on equal ``columns``, where nulls equal nulls."""
     other = right.select(*[F.col(c).alias(f"other_{c}") for c in columns])
@@ -106,15 +123,29 @@ class MonthlyStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[join(self.path, f) for f in folders.values()])
 
-    def _write(self, merge: str, table: str, rows: DataFrame, time: str) -> Folders:
-        """Store rows by month; returns the folder of each month written."""
+    def _write(
+        self, merge: str, table: str, rows: DataFrame | None, time: str, in_place: DataFrame | None = None
+    ) -> Folders:
+        """Store rows by month; returns the folder of each month written.
+
+        Rows ``in_place`` come as stored month by month, so they are written by the tasks that read them.
+        """
         folder = join("tables", merge, table)
         # Rebalancing gathers a month in few files and splits a large one over several tasks.
-        by_month = rows.withColumn("month", month_of(time)).hint("rebalance", "month")
-        by_month.write.partitionBy("month").parquet(join(self.path, folder))
+        dealt = [] if rows is None else [rows.withColumn("month", month_of(time)).hint("rebalance", "month")]
+        kept = [] if in_place is None else [in_place.withColumn("month", month_of(time))]
+        reduce(DataFrame.unionByName, dealt + kept).write.partitionBy("month").parquet(join(self.path, folder))
         written = self.spark.read.schema("month STRING").parquet(join(self.path, folder)).distinct().collect()
         return {m: join(folder, f"month={m}") for (m,) in written}
 
+    def _write_star(self, merge: str, table: str, raw_folders: Folders) -> Folders:
+        """Store the star table of a raw table's months."""
+        star, build, time = STAR[table]
+        rows = build(self._rows(table, raw_folders))
+        # Only page numbers need rows of several months together; all other star rows stay with their month.
+        numbered = table == "website_pageviews"
+        return self._write(merge, star, rows if numbered else None, time, None if numbered else rows)
+
     def _publish(self, merge: str, parts: list[list[tuple]]) -> None:
         """Make a merge's tables the current ones, by adding a single file."""
         rows = [(merge, *row) for part in parts for row in part]
@@ -131,11 +162,11 @@ class MonthlyStore:
         merge = _merge_name(0)
 
         def store(table: str) -> list[tuple]:
-            star, build, time = STAR[table]
+            star = STAR[table][0]
             rows = raw[table].select(*self._rows(table, {}).columns)
             counts = rows.groupBy(month_of("created_at").alias("month")).count().collect()
             raw_folders = self._write(merge, table, rows, "created_at")
-            star_folders = self._write(merge, star, build(self._rows(table, raw_folders)), time)
+            star_folders = self._write_star(merge, table, raw_folders)
             return [
                 (name, month, folders[month], 0, 0, n, n)
                 for name, folders in ((table, raw_folders), (star, star_folders))
@@ -155,7 +186,7 @@ class MonthlyStore:
         merge = _merge_name(number)
 
         def merge_table(table: str) -> list[tuple]:
-            star, build, time = STAR[table]
+            star = STAR[table][0]
             raw_folders, star_folders = (
                 {m: r.folder for (name, m), r in before.items() if name == t} for t in (table, star)
             )
@@ -166,6 +197,7 @@ class MonthlyStore:
             key = stored.columns[0]
             ends = [upload[table].agg(end(key)).scalar() for end in (F.min, F.max)]
             near = stored.where(F.col(key).between(*ends) | F.col(key).isNull())
+            near, _ = _split(near, new, key)
             _difference(_by_key(near, new, "left_semi"), new).write.parquet(path)
             changes = self.spark.read.parquet(path)
             per_month = changes.groupBy(month_of("created_at").alias("month")).agg(
@@ -175,15 +207,15 @@ class MonthlyStore:
             changed = {m for m, c in counts.items() if c[2]}
             if changed:
                 added = changes.where("added > 0").select(*stored.columns)
-                kept = _by_key(self._rows(table, _only(raw_folders, changed)), added, "left_anti")
+                near, far = _split(self._rows(table, _only(raw_folders, changed)), added, key)
+                kept = _by_key(near, added, "left_anti")
                 merged = kept.unionByName(added.where(month_of("created_at").isin(*changed)))
-                written = self._write(merge, table, merged, "created_at")
+                written = self._write(merge, table, merged, "created_at", far)
                 raw_folders = _without(raw_folders, changed) | written
                 if table == "website_pageviews":
                     star_folders = self._renumber(merge, changes, changed, raw_folders, star_folders)
                 else:
-                    rows = build(self._rows(table, written))
-                    star_folders = _without(star_folders, changed) | self._write(merge, star, rows, time)
+                    star_folders = _without(star_folders, changed) | self._write_star(merge, table, written)
             result = []
             for month in sorted({m for t, m in before if t == table} | counts.keys()):
                 old = before[table, month].rows_after if (table, month) in before else 0
@@ -213,15 +245,18 @@ class MonthlyStore:
         sessions = changes.where("removed != added").select(*key).distinct()
         stored = self._rows(star, star_folders)
         path = join(self.path, "changes", merge, star)
-        now = build(_same(self._rows("website_pageviews", raw_folders), sessions, key, "left_semi"))
-        _difference(_same(stored, sessions, key, "left_semi"), now).write.parquet(path)
+        raw, _ = _split(self._rows("website_pageviews", raw_folders), sessions, *key)
+        now = build(_same(raw, sessions, key, "left_semi"))
+        near, _ = _split(stored, sessions, *key)
+        _difference(_same(near, sessions, key, "left_semi"), now).write.parquet(path)
         hits = self.spark.read.parquet(path)
         moved = hits.where("removed != added").select(month_of(time)).distinct().collect()
         months = changed | {m for (m,) in moved}
-        others = _same(self._rows(star, _only(star_folders, months)), sessions, key, "left_anti")
+        near, far = _split(self._rows(star, _only(star_folders, months)), sessions, *key)
+        others = _same(near, sessions, key, "left_anti")
         again = hits.where("added > 0").where(month_of(time).isin(*months))
         rows = others.unionByName(again.select(*stored.columns))
-        return _without(star_folders, months) | self._write(merge, star, rows, time)
+        return _without(star_folders, months) | self._write(merge, star, rows, time, far)
 
 
 def _merge_name(number: int) -> str:

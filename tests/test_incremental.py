@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelkit.plans import incremental, jobs
 from funnelkit.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -108,3 +109,14 @@ def test_malformed_line_changes_nothing(spark, odd, tmp_path):
     # A rerun after the failed merge works on the same tables.
     report = jobs.incremental_refresh(spark, odd, str(tmp_path))
     assert report.where("rows_before != rows_after").count() == 0
+
+
+def test_rows_that_an_upload_cannot_concern_stay_in_their_tasks(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = own.range(0, 10_000, numPartitions=4).select(F.expr("NULLIF(id, 5000)").alias("id"), F.spark_partition_id().alias("task"))
+    upload = own.range(0, 20_000, 100).select(F.expr("NULLIF(id, 0)").alias("id"))
+    near, far = (x.withColumn("now", F.spark_partition_id()).collect() for x in incremental._split(stored, upload, "id"))
+    assert {None, *range(100, 10_000, 100)} - {5000} <= {r.id for r in near}
+    assert len(near) < 200 and len(near) + len(far) == 10_000
+    assert all(r.task == r.now for r in far)
